@@ -34,13 +34,42 @@ def bronze_of(raw: RawTables, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     race_id, race_date, constructor_id, constructor_name, points. Rows are neither added
     nor dropped as long as race and team ids are unique in their tables.
     """
-    results = load_constructor_results(raw.results)
-    races = load_races(raw.races)
-    teams = load_constructors(raw.constructors)
+    return bronze_from_typed(
+        load_constructor_results(raw.results),
+        load_races(raw.races),
+        load_constructors(raw.constructors),
+        max_broadcast_bytes,
+    )
+
+
+def bronze_from_typed(
+    results: DataFrame,
+    races: DataFrame,
+    teams: DataFrame,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Bronze from already typed inputs.
+
+    ``results`` has race_id, constructor_id and points (a number, or text parsed by the
+    lenient rules); ``races`` has race_id and race_date; ``teams`` has constructor_id and
+    constructor_name. Any other source shaped like this can feed the standings build.
+    """
+    if isinstance(results.schema["points"].dataType, StringType):
+        results = results.withColumn("points", to_number("points"))
+    else:
+        results = results.withColumn("points", to_number("points", is_text=False))
+    results = results.select("race_id", "constructor_id", "points")
+    races = wall_clock(races.select("race_id", "race_date"), "race_date")
+    teams = teams.select("constructor_id", "constructor_name")
     joined = attach_entity_names(attach_event_dates(results, races), teams, max_broadcast_bytes=max_broadcast_bytes)
     return joined.select(*BRONZE_COLUMNS)
 
 
+def gold_from_typed(results: DataFrame, races: DataFrame, teams: DataFrame) -> DataFrame:
+    """The whole standings build (bronze, month, dedupe, cleaning, totals, growth) lazily."""
+    return gold_of(silver_of(with_month(bronze_from_typed(results, races, teams))))
+
+
 def wall_clock(df: DataFrame, column: str = "race_date", source_tz: str = "UTC") -> DataFrame:
     """Make ``column`` a TIMESTAMP_NTZ on the local wall clock.
 

@@ -111,13 +111,20 @@ def input_fingerprint(*frames: DataFrame) -> str:
     return "|".join(parts)
 
 
-def overwrite_months(df: DataFrame, path: str, month: str = "m") -> None:
+def overwrite_months(df: DataFrame, path: str, month: str = "m", files_per_month: int = 1) -> None:
     """Replace exactly the month partitions present in ``df`` under ``path``.
 
-    Uses dynamic partition overwrite, so months absent from ``df`` stay as they are.
+    Uses dynamic partition overwrite, so months absent from ``df`` stay as they are. Rows
+    are first clustered by month (spread over ``files_per_month`` tasks per month), so each
+    month is written by few tasks instead of every task writing a file for every month.
     """
+    if files_per_month > 1:
+        spread = (F.xxhash64(*[c for c in df.columns if c != month]) % files_per_month).cast("int")
+        clustered = df.repartition(F.col(month), spread)
+    else:
+        clustered = df.repartition(F.col(month))
     (
-        df.write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month)
         .parquet(path)
