@@ -128,7 +128,8 @@ def instant_to_wall_clock(c: Column | str, source_tz: str) -> Column:
     Goes through epoch microseconds, so the session time zone plays no part.
     """
     micros = F.unix_micros(_col(c))
-    utc_wall = F.timestamp_add("MICROSECOND", micros, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall = F.timestamp_add("MICROSECOND", micros, epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(source_tz), utc_wall)
 
 
