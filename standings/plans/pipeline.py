@@ -94,14 +94,19 @@ class StandingsPipeline:
         after = with_month(bronze.data, self.source_tz)
         require_temporal(after, "m", "bronze_month")
         path, stored = self.store.stage("bronze_month", after)
-        prof = stored.agg(
+        # Adding the month maps rows one to one, so once the row count is proven equal the
+        # distinct pairs are bronze's; they are recounted only when uniqueness is enforced.
+        aggs = [
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*PAIR)).alias("distinct_keys"),
             F.count_if(bad_month_start()).alias("bad_months"),
             F.count_distinct("m").alias("months"),
             F.min("m").alias("first_m"),
             F.max("m").alias("last_m"),
-        ).first().asDict()
+        ]
+        if self.require_unique:
+            aggs.append(F.count_distinct(F.struct(*PAIR)).alias("distinct_keys"))
+        prof = stored.agg(*aggs).first().asDict()
+        prof.setdefault("distinct_keys", bronze.metrics["distinct_keys"])
         if prof["rows"] != bronze.metrics["rows"]:
             raise DataQualityError(f"row count changed from {bronze.metrics['rows']} to {prof['rows']}")
         if self.require_unique and prof["distinct_keys"] != prof["rows"]:
@@ -151,11 +156,10 @@ class StandingsPipeline:
 
     # -- runs -------------------------------------------------------------------------
 
-    def _reuse(self, layer: str, inputs: str) -> LayerResult | None:
-        record = self.store.latest(layer)
+    def _reuse(self, record: dict | None, layer: str, inputs: str) -> LayerResult | None:
         if record is None or record["inputs"] != inputs:
             return None
-        return LayerResult(layer, self.store.read(layer), json.loads(record["metrics"]), record["version"], True)
+        return LayerResult(layer, self.store.read_record(record), json.loads(record["metrics"]), record["version"], True)
 
     def run(self, stop_after: str | None = None, reuse: bool = True) -> dict[str, LayerResult]:
         """Build (or reuse) the layers in order, optionally stopping after ``stop_after``.
@@ -174,8 +178,9 @@ class StandingsPipeline:
             "silver": lambda inputs: self.build_silver(self.results["bronze_month"], inputs),
             "gold": lambda inputs: self.build_gold(self.results["silver"], inputs),
         }
+        committed = self.store.latest_all() if reuse else {}
         for layer in LAYERS:
-            result = self._reuse(layer, upstream) if reuse else None
+            result = self._reuse(committed.get(layer), layer, upstream) if reuse else None
             if result is None:
                 result = builders[layer](upstream)
             self.results[layer] = result

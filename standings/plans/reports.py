@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from standings.functions.columns import month_label, parse_month_label
 from standings.operators import leaderboard as lb
 from standings.operators.quality import NoDataError
-from standings.plans.build import pipeline_for
+from standings.plans.build import pipeline_for, stored_gold
 from standings.plans.layers import LAYERS_CTE_SQL, standings_of
 from standings.sources.raw import RawTables
 
@@ -41,10 +41,6 @@ def month_report_of(gold: DataFrame, month: str, k: int = 10) -> MonthReport:
     return MonthReport(first_day, k, rows, f"Top {k} Constructors - {month}", lb.chart_series(rows, k))
 
 
-def _stored_gold(spark: SparkSession, source_dir: str, purpose: str) -> DataFrame:
-    return pipeline_for(spark, source_dir, purpose).run()["gold"].data
-
-
 def _lazy_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return standings_of(RawTables.from_dir(spark, source_dir))["gold"]
 
@@ -58,20 +54,22 @@ def _latest_label(gold: DataFrame) -> str:
 
 def month_report(spark: SparkSession, source_dir: str, month: str | None = None, k: int = 10) -> DataFrame:
     """The leaderboard of one month from stored gold (default: the latest month with data)."""
-    gold = _stored_gold(spark, source_dir, "month_report")
+    gold = stored_gold(spark, source_dir)
     return month_report_of(gold, month or _latest_label(gold), k).rows
 
 
 def all_months_report(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top k of every month with data, its YYYY-MM label and whether it is the latest month.
 
-    Also stores the month index (labels in ascending order) beside gold for the report page.
+    Reads stored gold once for all months, and stores the month index (positions and
+    labels in ascending order) as a layer of its own for the report page.
     """
-    pipeline = pipeline_for(spark, source_dir, "all_months_report")
-    gold = pipeline.run()["gold"].data
-    lb.month_catalog(gold).select("position", "label").write.mode("errorifexists").parquet(
-        f"{pipeline.store.root}/month_index"
-    )
+    pipeline = pipeline_for(spark, source_dir)
+    gold_layer = pipeline.run()["gold"]
+    gold = gold_layer.data
+    index = lb.month_catalog(gold).select("position", "label")
+    path, stored_index = pipeline.store.stage("month_index", index)
+    pipeline.store.commit("month_index", path, stored_index.schema, f"gold:{gold_layer.version}", {})
     latest = gold.agg(F.max("m").alias("_latest"))
     top = lb.top_k_by_month(gold, k)
     return top.crossJoin(latest).select(

@@ -17,7 +17,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,20 +47,25 @@ class LayerStore:
 
     def latest(self, layer: str) -> dict | None:
         """The newest commit record of ``layer``, or None."""
+        return self.latest_all().get(layer)
+
+    def latest_all(self) -> dict[str, dict]:
+        """The newest commit record of every layer, from one read of the commit log."""
         records = self.spark.read.schema(_COMMIT_TABLE_SCHEMA).json(self._commit_log)
-        row = (
-            records.where(F.col("layer") == layer)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .first()
-        )
-        return row.asDict() if row else None
+        newest = Window.partitionBy("layer").orderBy(F.col("committed_at").desc(), F.col("version").desc())
+        rows = records.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n").collect()
+        return {r["layer"]: r.asDict() for r in rows}
+
+    def read_record(self, record: dict) -> DataFrame:
+        """The data of one committed version."""
+        return self.spark.read.schema(StructType.fromJson(json.loads(record["schema"]))).parquet(record["path"])
 
     def read(self, layer: str) -> DataFrame:
         """The latest committed version of ``layer``."""
         record = self.latest(layer)
         if record is None:
             raise LayerMissing(f"layer {layer!r} has no committed version under {self.root}")
-        return self.spark.read.schema(StructType.fromJson(json.loads(record["schema"]))).parquet(record["path"])
+        return self.read_record(record)
 
     def stage(self, layer: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
         """Write ``df`` into a new, uncommitted version folder and return it read back."""
@@ -96,19 +101,26 @@ class LayerStore:
 def input_fingerprint(*frames: DataFrame) -> str:
     """Identity of the files behind file-based DataFrames: path, size and modification time.
 
-    Any rewrite of an input changes it. Computed by a small aggregate over the scan's
-    file metadata; only one row reaches the driver.
+    Any rewrite of an input changes it. One small aggregate over the scans' file metadata
+    (no data columns are read); one row per input reaches the driver.
     """
-    parts = []
-    for df in frames:
-        files = df.select(
+    files = None
+    for i, df in enumerate(frames):
+        part = df.select(
+            F.lit(i).alias("i"),
             F.col("_metadata.file_path").alias("p"),
             F.col("_metadata.file_size").alias("s"),
             F.col("_metadata.file_modification_time").alias("t"),
-        ).distinct()
-        row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("p", "s", "t")).alias("h")).first()
-        parts.append(f"{row['n']}:{row['h']}")
-    return "|".join(parts)
+        )
+        files = part if files is None else files.unionByName(part)
+    rows = (
+        files.distinct()
+        .groupBy("i")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("p", "s", "t")).alias("h"))
+        .collect()
+    )
+    by_input = {r["i"]: f"{r['n']}:{r['h']}" for r in rows}
+    return "|".join(by_input.get(i, "0:0") for i in range(len(frames)))
 
 
 def overwrite_months(df: DataFrame, path: str, month: str = "m", files_per_month: int = 1) -> None:
