@@ -7,6 +7,8 @@ gives one Catalyst plan from the raw scans to gold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
@@ -47,6 +49,7 @@ def bronze_from_typed(
     races: DataFrame,
     teams: DataFrame,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Bronze from already typed inputs.
 
@@ -58,11 +61,11 @@ def bronze_from_typed(
         results = results.withColumn("points", to_number("points"))
     else:
         results = results.withColumn("points", to_number("points", is_text=False))
-    results = results.select("race_id", "constructor_id", "points")
+    results = results.select("race_id", "constructor_id", "points", *keep)
     races = wall_clock(races.select("race_id", "race_date"), "race_date")
     teams = teams.select("constructor_id", "constructor_name")
     joined = attach_entity_names(attach_event_dates(results, races), teams, max_broadcast_bytes=max_broadcast_bytes)
-    return joined.select(*BRONZE_COLUMNS)
+    return joined.select(*BRONZE_COLUMNS, *keep)
 
 
 def gold_from_typed(results: DataFrame, races: DataFrame, teams: DataFrame) -> DataFrame:
@@ -87,8 +90,9 @@ def wall_clock(df: DataFrame, column: str = "race_date", source_tz: str = "UTC")
 def with_month(bronze: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """Bronze plus ``m``, the first day of race_date's month, replacing any existing ``m``."""
     require_columns(bronze, BRONZE_COLUMNS, "bronze")
+    extra = [c for c in bronze.columns if c not in BRONZE_COLUMNS and c != "m"]
     df = wall_clock(bronze, "race_date", source_tz)
-    return df.withColumn("m", month_start("race_date")).select(*BRONZE_COLUMNS, "m")
+    return df.withColumn("m", month_start("race_date")).select(*BRONZE_COLUMNS, "m", *extra)
 
 
 def ensure_month(df: DataFrame, source_tz: str = "UTC") -> DataFrame:

@@ -7,6 +7,7 @@ nothing is inferred from the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,13 +86,17 @@ def load_constructors(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_constructor_results(raw: DataFrame) -> DataFrame:
-    """race_id BIGINT, constructor_id BIGINT, points DOUBLE parsed leniently (junk is NULL)."""
-    _require(raw, ["raceId", "constructorId", "points"], CONSTRUCTOR_RESULTS)
+def load_constructor_results(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """race_id BIGINT, constructor_id BIGINT, points DOUBLE parsed leniently (junk is NULL).
+
+    ``keep`` names raw columns to carry along unchanged, such as ``ingested_at``.
+    """
+    _require(raw, ["raceId", "constructorId", "points", *keep], CONSTRUCTOR_RESULTS)
     return raw.select(
         to_id("raceId", is_text=_is_text(raw, "raceId")).alias("race_id"),
         to_id("constructorId", is_text=_is_text(raw, "constructorId")).alias("constructor_id"),
         to_number("points", is_text=_is_text(raw, "points")).alias("points"),
+        *keep,
     )
 
 
