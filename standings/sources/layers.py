@@ -123,6 +123,26 @@ def input_fingerprint(*frames: DataFrame) -> str:
     return "|".join(by_input.get(i, "0:0") for i in range(len(frames)))
 
 
+def _by_month(df: DataFrame, month: str, files_per_month: int) -> DataFrame:
+    """Cluster rows by month before a partitioned write.
+
+    Each month goes to ``files_per_month`` tasks (spread by a hash of the row), so a month
+    is written as that many files; raise it for large layers so that no single task
+    writes a whole month. The number of write tasks is fixed to the session's shuffle
+    partitions so that adaptive execution does not merge all months into one writer.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if files_per_month > 1:
+        spread = (F.xxhash64(*[c for c in df.columns if c != month]) % files_per_month).cast("int")
+        return df.repartition(tasks, F.col(month), spread)
+    return df.repartition(tasks, F.col(month))
+
+
+def write_months(df: DataFrame, path: str, month: str = "m", files_per_month: int = 1) -> None:
+    """Write a new month-partitioned layer into a folder that does not exist yet."""
+    _by_month(df, month, files_per_month).write.mode("errorifexists").partitionBy(month).parquet(path)
+
+
 def overwrite_months(df: DataFrame, path: str, month: str = "m", files_per_month: int = 1) -> None:
     """Replace exactly the month partitions present in ``df`` under ``path``.
 
@@ -130,13 +150,9 @@ def overwrite_months(df: DataFrame, path: str, month: str = "m", files_per_month
     are first clustered by month (spread over ``files_per_month`` tasks per month), so each
     month is written by few tasks instead of every task writing a file for every month.
     """
-    if files_per_month > 1:
-        spread = (F.xxhash64(*[c for c in df.columns if c != month]) % files_per_month).cast("int")
-        clustered = df.repartition(F.col(month), spread)
-    else:
-        clustered = df.repartition(F.col(month))
     (
-        clustered.write.mode("overwrite")
+        _by_month(df, month, files_per_month)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month)
         .parquet(path)
