@@ -141,3 +141,19 @@ def test_anomaly_scores_match_pandas(spark):
         t = pdf[(pdf.team == r.team) & pdf.p.notna()].p
         zt = (r.p - t.mean()) / t.std()
         assert got[r.id].z_team == pytest.approx(zt)
+
+
+def test_backfill_resumes_after_a_stop(spark, data_dir, tmp_path):
+    from standings.plans.backfill import MonthlyBackfill
+    from standings.plans.layers import standings_of
+
+    source = os.path.join(data_dir, "sf0.001")
+    silver = standings_of(RawTables.from_dir(spark, source))["silver"]
+    backfill = MonthlyBackfill(spark, str(tmp_path / "backfill"), months_per_step=200)
+    backfill.run(silver, stop_after_steps=1)
+    first_stop = backfill.finished()
+    assert first_stop is not None
+    MonthlyBackfill(spark, str(tmp_path / "backfill"), months_per_step=200).run(silver)
+    assert_same(backfill.gold(), source, GOLD_SQL)
+    MonthlyBackfill(spark, str(tmp_path / "backfill"), months_per_step=200).run(silver)
+    assert_same(backfill.gold(), source, GOLD_SQL)
