@@ -1,4 +1,4 @@
-"""Small hand-made raw tables with known standings, written as CSV for the tests."""
+"""Small raw tables made up for the tests, with known standings, written as CSV."""
 
 import os
 
