@@ -117,33 +117,64 @@ def _sets(width: int):
     return of
 
 
-def _linked(sets: list[np.ndarray], rest: np.ndarray, percent: int) -> np.ndarray | None:
-    """Which sets of a group reach the similarity, as a matrix; None if the filters leave no pair."""
-    size = np.array([len(s) for s in sets], dtype=np.int64)
-    need = -(-percent * (size[:, None] + size[None, :]) // (100 + percent))  # shared shingles of a similar pair
-    small, large = np.minimum(size[:, None], size[None, :]), np.maximum(size[:, None], size[None, :])
-    may = 100 * small >= percent * large  # length filter
-    may &= np.minimum(rest[:, None], rest[None, :]) >= need  # positional filter: what is left from the first shared one on
-    np.fill_diagonal(may, False)
-    if not may.any():
-        return None
-    owner = np.repeat(np.arange(len(sets)), size)
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, column = owner[(shared := count[column] > 1)], column[shared]
-    left = np.bincount(owner, minlength=len(sets))
-    may &= np.minimum(left[:, None], left[None, :]) >= need  # suffix filter: what others of the group hold at all
-    if not may.any():
-        return None
-    column = (np.cumsum(count > 1) - 1)[column]
-    both = np.zeros(may.shape, dtype=np.float32)
+def _shared_counts(owner: np.ndarray, column: np.ndarray, sets: int) -> np.ndarray:
+    """How many columns every two of ``sets`` sets have in common."""
+    both = np.zeros((sets, sets), dtype=np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    for at in range(0, int(column[-1]) + 1, 4096):
+    for at in range(0, int(column.max(initial=-1)) + 1, 4096):
         a, b = np.searchsorted(column, (at, at + 4096))
-        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds = np.zeros((sets, 4096), dtype=np.float32)
         holds[owner[a:b], column[a:b] - at] = 1
         both += holds @ holds.T
-    return may & (both >= need)
+    return both
+
+
+def _held_by_several(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Set and column of each value that more than one of the sets hold."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    return owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+
+
+def _needed(size: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that every two sets of these sizes must share."""
+    return -(-percent * (size[:, None] + size[None, :]) // (100 + percent))
+
+
+def _possible(percent: int):
+    """The members of each meeting that length, positions and shared prefix n-grams still allow a partner."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, "meeting"):
+            size, rest, others = (group.column(c).to_numpy().astype(np.int64) for c in ("size", "rest", "others"))
+            need = _needed(size, percent)
+            may = 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
+            may &= np.minimum(rest[:, None], rest[None, :]) >= need
+            np.fill_diagonal(may, False)
+            if may.any():
+                grams = [g.values.to_numpy() for g in group.column("grams")]
+                both = _shared_counts(*_held_by_several(grams), len(grams))
+                # Beyond the n-grams shared in the prefixes, here or in another meeting, no more
+                # can be shared than follow the prefix that ends first.
+                after = -(-percent * size // 100) - 1
+                may &= both + np.minimum(others[:, None], others[None, :]) + np.maximum(after[:, None], after[None, :]) >= need
+            keep = pa.array(may.any(axis=1))
+            group = group.select(["meeting", "mark"]).filter(keep)
+            yield from group.to_batches()
+
+    return of
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray | None:
+    """Which sets of a group reach the similarity, as a matrix; None if no pair can."""
+    need = _needed(np.array([len(s) for s in sets], dtype=np.int64), percent)
+    owner, column = _held_by_several(sets)
+    left = np.bincount(owner, minlength=len(sets))
+    may = np.minimum(left[:, None], left[None, :]) >= need  # suffix filter: what others of the group hold at all
+    np.fill_diagonal(may, False)
+    return may & (_shared_counts(owner, column, len(sets)) >= need) if may.any() else None
 
 
 def _links(percent: int):
@@ -151,8 +182,7 @@ def _links(percent: int):
         for group in runs(batches, "meeting"):
             if group.num_rows < 2:
                 continue
-            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("shingles")]
-            linked = _linked(sets, group.column("rest").to_numpy().astype(np.int64), percent)
+            linked = _linked([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("shingles")], percent)
             if linked is not None:
                 mark = group.column("mark").to_numpy()
                 a, b = star_links(linked)
@@ -171,18 +201,23 @@ def similar_sets(texts: DataFrame, profiles: DataFrame, width: int, percent: int
     frequencies = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, width))
     prefixes = texts.mapInArrow(_prefixes(width, percent, frequencies), "gram long, mark long, rest int")
     shared = prefixes.groupBy("gram").agg(F.min("mark").alias("head"), F.max("mark").alias("other")).where("head <> other").drop("other")
-    members = stored(prefixes.join(shared, "gram").groupBy("head", "mark").agg(F.max("rest").alias("rest")), "members")
+    members = stored(prefixes.join(shared, "gram").groupBy("head", "mark").agg(F.max("rest").alias("rest"), F.collect_list("gram").alias("grams")), "members")
     holders = profiles.groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    holders = members.select("mark").distinct().join(holders, "mark")
-    sets = texts.join(holders, "doc_id").select("mark", "text").mapInArrow(_sets(width), "mark long, shingles binary")
-    weighed = members.join(holders.select("mark", "size"), "mark")
+    totals = members.groupBy("mark").agg(F.sum(F.size("grams")).alias("total"))
+    weighed = members.join(totals, "mark").join(holders.drop("doc_id"), "mark")
     blocks = weighed.groupBy("head").agg(F.ceil(F.sum(F.col("size") + ROW_WEIGHT) / GROUP_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("mark"), F.col("blocks"))
     meetings = (
-        members.join(blocks, "head")
-        .select("head", "mark", "rest", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
-        .select(F.xxhash64("head", F.least("block", "with"), F.greatest("block", "with")).alias("meeting"), "mark", "rest")
+        weighed.join(blocks, "head")
+        .withColumns({"block": block, "with": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+        .select(F.xxhash64("head", F.least("block", "with"), F.greatest("block", "with")).alias("meeting"), "mark", "size", "rest", (F.col("total") - F.size("grams")).alias("others"), "grams")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(_possible(percent), "meeting long, mark long")
     )
+    meetings = stored(meetings, "meetings")
+    wanted = meetings.select("mark").distinct().join(holders, "mark")
+    sets = texts.join(wanted, "doc_id").select("mark", "text").mapInArrow(_sets(width), "mark long, shingles binary")
     return meetings.join(sets, "mark").repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_links(percent), "a long, b long")
 
 
