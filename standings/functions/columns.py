@@ -44,6 +44,9 @@ NUMBER_PATTERN = (
     r"^\s*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?))\s*$"
 )
 
+# A date, or a local date and time. Spark's own cast would also take 202103 or 2021-3-7.
+DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+
 # A date-time written with a UTC offset (or Z) after the local time. Group 1 is the local
 # date-time; the offset is dropped so the written wall clock is kept.
 OFFSET_PATTERN = (
@@ -115,7 +118,7 @@ def to_local_timestamp(c: Column | str, *, what: str = "date-time") -> Column:
     """
     raw = null_if_token(c)
     local = F.regexp_replace(raw, OFFSET_PATTERN, "$1")
-    parsed = local.try_cast("timestamp_ntz")
+    parsed = F.when(local.rlike(DATE_TIME_PATTERN), local.try_cast("timestamp_ntz"))
     return F.when(
         raw.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot parse {what}: '"), raw, F.lit("'"))),
@@ -158,7 +161,7 @@ def parse_month_label(label: str) -> _dt.date:
 
 def month_of_label(label: Column | str) -> Column:
     """Column form of :func:`parse_month_label`; invalid text gives NULL."""
-    return F.to_date(F.concat(_col(label), F.lit("-01")), "yyyy-MM-dd")
+    return F.try_to_date(F.concat(_col(label), F.lit("-01")), "yyyy-MM-dd")
 
 
 def growth(current: Column | str, previous: Column | str) -> Column:

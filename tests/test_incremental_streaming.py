@@ -157,3 +157,33 @@ def test_backfill_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert_same(backfill.gold(), source, GOLD_SQL)
     MonthlyBackfill(spark, str(tmp_path / "backfill"), months_per_step=200).run(silver)
     assert_same(backfill.gold(), source, GOLD_SQL)
+
+
+def test_backfill_resumes_with_other_steps_and_changed_months(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from standings.operators.monthly import monthly_totals, with_growth
+    from standings.plans.backfill import MonthlyBackfill
+
+    def silver(rows):
+        schema = "constructor_id bigint, constructor_name string, m string, points double"
+        return spark.createDataFrame(rows, schema).withColumn("m", F.col("m").cast("date"))
+
+    def full(rows):
+        gold = with_growth(monthly_totals(silver(rows)))
+        return sorted((r.constructor_id, r.m, r.points_m, r.mom_growth) for r in gold.collect())
+
+    def check(rows, size, stop=None):
+        backfill = MonthlyBackfill(spark, str(tmp_path / "b"), months_per_step=size)
+        backfill.run(silver(rows), stop_after_steps=stop)
+        if stop is None:
+            got = sorted((r.constructor_id, r.m, r.points_m, r.mom_growth) for r in backfill.gold().collect())
+            assert repr(got) == repr(full(rows))
+
+    # Made up for the test: two teams, one of which skips months.
+    rows = [(1, "A", f"2020-{m:02d}-01", float(m)) for m in range(1, 13)] + [(2, "B", f"2020-{m:02d}-01", 2.0 * m) for m in (1, 4, 5, 11)]
+    check(rows, 5, stop=1)
+    check(rows, 3)
+    late = rows + [(2, "B", "2020-03-01", 9.0), (3, "C", "2019-12-01", 1.0)]
+    check(late, 4)
+    check([r for r in late if r[2] != "2020-04-01"], 7)  # a month disappears
