@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,15 @@ CACHED_WORDS = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+def _parts(word: str) -> int:
+    """How many pieces of text the tokenizer takes a word apart into before it looks for tokens; 0 if not plain."""
+    if word.lower().isalpha() and word.isalpha():
+        return 1
+    return 2 if word[-1] in ".,;:!?" and word[:-1].lower().isalpha() and word[:-1].isalpha() else 0
+
+
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer that never joins what white space separates.
+    """Token ids of texts, for a tokenizer that drops white space and marks the ends of words by ``</w>``.
 
     Each different word is tokenized once; a batch's ids are then put together from arrays.
     """
@@ -31,6 +40,8 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_file(path)
         self.end_id = end_id
+        tokens = map(self.model.id_to_token, range(self.model.get_vocab_size()))
+        self.ends_part = np.array([t is not None and t.endswith("</w>") for t in tokens])
         self.forget()
 
     def forget(self) -> None:
@@ -39,16 +50,35 @@ class WordTokenizer:
         self.sizes = [np.ones(1, dtype=np.int64)]
 
     def learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            some = words[at: at + 20_000]
-            found = [e.ids for e in self.model.encode_batch_fast(some, add_special_tokens=False)]
-            self.places.update(zip(some, range(len(self.places) + 1, len(self.places) + 1 + len(some))))
-            self.sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(self.sizes[-1].sum())))
+        """Tokenize new words: those of letters, also with one sign after them, many in a line."""
+        parts = [_parts(w) for w in words]
+        for count in (1, 2):
+            listed = [w for w, n in zip(words, parts) if n == count]
+            lines = [listed[at: at + 500] for at in range(0, len(listed), 500)]
+            for line, found in zip(lines, self.encoded(" ".join(line) for line in lines)):
+                ends = np.flatnonzero(self.ends_part[found.ids])[count - 1:: count] + 1
+                self.keep(line, found.ids, np.diff(ends, prepend=0))
+        rest = [w for w, n in zip(words, parts) if not n]
+        for word, found in zip(rest, self.encoded(rest)):
+            self.keep([word], found.ids, np.array([len(found.ids)]))
+
+    def encoded(self, lines: Iterable[str]) -> Iterator:
+        lines = iter(lines)
+        while some := list(islice(lines, 40)):
+            yield from self.model.encode_batch_fast(some, add_special_tokens=False)
+
+    def keep(self, words: list[str], ids: list[int], sizes: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places) + 1, len(self.places) + 1 + len(words))))
+        self.ids.append(np.array(ids, dtype=np.uint32))
+        self.sizes.append(sizes)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text closed by the end id, and the texts' offsets in them."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # the names of special tokens depend on case
+            texts = pc.ascii_lower(texts)
+        # A sign after a word is taken apart from it anyway; doing so here leaves fewer different words.
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([a-z])([.,;:!?])(\s)", r"\1 \2\3"))
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
         if len(self.places) > CACHED_WORDS:
@@ -66,11 +96,16 @@ class WordTokenizer:
         return stream, np.concatenate(([0], after[ends[1:] - ends[0] + np.arange(len(texts))]))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it has met."""
+    return WordTokenizer(path, end_id)
+
+
 def _token_pieces(path: str, end_id: int, capacity: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = None
+        tokenize = word_tokenizer(path, end_id)
         for batch in batches:
-            tokenize = tokenize or WordTokenizer(path, end_id)
             for piece in slices(batch, limit=8 << 20):
                 ids, offsets = tokenize(piece.column("text"))
                 size = np.diff(offsets)
@@ -95,7 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     Documents over ``capacity`` tokens are cut into pieces of that length, the last one
     shorter. ids holds little-endian unsigned 32-bit numbers. NULL counts as the empty text,
     whose one piece is the end id. ``tokenizer`` is a file of the tokenizers library that
-    every executor can read, for a model that splits at white space and drops it.
+    every executor can read, of the kind that ``WordTokenizer`` takes.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_token_pieces(tokenizer, end_id, capacity), PIECES)
 
