@@ -25,7 +25,7 @@ def _parts(word: str) -> int:
     """How many pieces of text the tokenizer takes a word apart into before it looks for tokens; 0 if not plain."""
     if word.lower().isalpha() and word.isalpha():
         return 1
-    return 2 if word[-1] in ".,;:!?" and word[:-1].lower().isalpha() and word[:-1].isalpha() else 0
+    return 2 if word.endswith((".", ",", ";", ":", "!", "?")) and word[:-1].lower().isalpha() and word[:-1].isalpha() else 0
 
 
 class WordTokenizer:
