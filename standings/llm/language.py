@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -78,23 +78,35 @@ def log_likelihoods(pieces: Pieces, chances: np.ndarray, words: Words) -> np.nda
     return np.log(forward[node[1:] - 1])
 
 
-def fit(pieces: Pieces, words: Words, counts: np.ndarray, rounds: int = 4) -> np.ndarray:
-    """Piece probabilities by language from word counts (words x languages), by expectation maximisation."""
+def _uses(pieces: Pieces, chances: np.ndarray, words: Words, counts: np.ndarray) -> np.ndarray:
+    """How often each language is expected to use every piece in the words, by their counts."""
     node, steps = pieces.steps(words)
+    forward, backward, used = np.zeros((node[-1], counts.shape[1])), np.zeros((node[-1], counts.shape[1])), np.zeros_like(chances)
+    forward[node[:-1]] = 1
+    for source, target, piece in steps:
+        forward[target] += forward[source] * chances[piece]
+    backward[node[1:] - 1] = counts / forward[node[1:] - 1]
+    place = [int(source[0] - node[np.searchsorted(node, source[0], "right") - 1]) for source, _, _ in steps]
+    for k in sorted(range(len(steps)), key=lambda k: -place[k]):
+        source, target, piece = steps[k]
+        share = chances[piece] * backward[target]
+        backward[source] += share
+        for lang in range(counts.shape[1]):
+            used[:, lang] += np.bincount(piece, forward[source, lang] * share[:, lang], len(pieces))
+    return used
+
+
+def fit(pieces: Pieces, words: Words, counts: np.ndarray, rounds: int = 4, at_once: int = 20_000) -> np.ndarray:
+    """Piece probabilities by language from word counts (words x languages), by expectation maximisation.
+
+    ``at_once`` words are taken apart at a time, which bounds the memory, not the result.
+    """
     chances = np.full((len(pieces), counts.shape[1]), 1 / len(pieces))
     for _ in range(rounds):
-        forward, backward = np.zeros((node[-1], counts.shape[1])), np.zeros((node[-1], counts.shape[1]))
-        forward[node[:-1]] = 1
-        for source, target, piece in steps:
-            forward[target] += forward[source] * chances[piece]
-        backward[node[1:] - 1] = counts / forward[node[1:] - 1]
         used = np.full_like(chances, 0.01)  # so that no language rules a piece out
-        order = sorted(steps, key=lambda s: -int(s[0][0] - node[np.searchsorted(node, s[0][0], "right") - 1]))
-        for source, target, piece in order:
-            share = chances[piece] * backward[target]
-            backward[source] += share
-            for k in range(counts.shape[1]):
-                used[:, k] += np.bincount(piece, forward[source, k] * share[:, k], len(pieces))
+        for a in range(0, len(counts), at_once):
+            some = slice(a, a + at_once)
+            used += _uses(pieces, chances, replace(words, start=words.start[some], end=words.end[some]), counts[some])
         chances = used / used.sum(axis=0)
     return chances
 
