@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +39,17 @@ class Pieces:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def steps(self, words: Words) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    def steps(self, start: np.ndarray, end: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
         """Each word's first node, and the pieces between nodes as (from, to, piece), in the order of their ends.
 
-        A word of n bytes has n + 1 nodes. Within one entry no two pieces end in the same node.
+        Words are byte spans of the data that ``sums`` are the prefix sums of. A word of n bytes
+        has n + 1 nodes. Within one entry no two pieces end in the same node.
         """
-        size = words.end - words.start
+        size = end - start
         node = np.concatenate(([0], np.cumsum(size + 1)))
         word = np.repeat(np.arange(len(size)), size)
         place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-        at, sums, found = words.start[word] + place, prefix_sums(words.data), {}
+        at, found = start[word] + place, {}
         for length in range(1, LONGEST_PIECE + 1):
             fits = np.flatnonzero(place + length <= size[word])
             hashes = span_hashes(sums, at[fits], at[fits] + length)
@@ -68,19 +69,26 @@ class Pieces:
         return node, [found[k] for k in sorted(found)]
 
 
-def log_likelihoods(pieces: Pieces, chances: np.ndarray, words: Words) -> np.ndarray:
-    """Log-probability of every different word in every language, over all segmentations."""
-    node, steps = pieces.steps(words)
-    forward = np.zeros((node[-1], chances.shape[1]))
-    forward[node[:-1]] = 1
-    for source, target, piece in steps:
-        forward[target] += forward[source] * chances[piece]
-    return np.log(forward[node[1:] - 1])
+def log_likelihoods(pieces: Pieces, chances: np.ndarray, words: Words, at_once: int = 20_000) -> np.ndarray:
+    """Log-probability of every different word in every language, over all segmentations.
 
-
-def _uses(pieces: Pieces, chances: np.ndarray, words: Words, counts: np.ndarray) -> np.ndarray:
-    """How often each language is expected to use every piece in the words, by their counts."""
-    node, steps = pieces.steps(words)
+    ``at_once`` words are taken apart at a time, which bounds the memory, not the result.
+    """
+    sums = prefix_sums(words.data)
+    found = np.empty((len(words.start), chances.shape[1]))
+    for a in range(0, len(found), at_once):
+        some = slice(a, a + at_once)
+        node, steps = pieces.steps(words.start[some], words.end[some], sums)
+        forward = np.zeros((node[-1], chances.shape[1]))
+        forward[node[:-1]] = 1
+        for source, target, piece in steps:
+            forward[target] += forward[source] * chances[piece]
+        found[some] = np.log(forward[node[1:] - 1])
+    return found
+
+
+def _uses(chances: np.ndarray, node: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]], counts: np.ndarray) -> np.ndarray:
+    """How often each language is expected to use every piece in some words, by their counts."""
     forward, backward, used = np.zeros((node[-1], counts.shape[1])), np.zeros((node[-1], counts.shape[1])), np.zeros_like(chances)
     forward[node[:-1]] = 1
     for source, target, piece in steps:
@@ -92,21 +100,22 @@ def _uses(pieces: Pieces, chances: np.ndarray, words: Words, counts: np.ndarray)
         share = chances[piece] * backward[target]
         backward[source] += share
         for lang in range(counts.shape[1]):
-            used[:, lang] += np.bincount(piece, forward[source, lang] * share[:, lang], len(pieces))
+            used[:, lang] += np.bincount(piece, forward[source, lang] * share[:, lang], len(chances))
     return used
 
 
-def fit(pieces: Pieces, words: Words, counts: np.ndarray, rounds: int = 4, at_once: int = 20_000) -> np.ndarray:
+def fit(pieces: Pieces, words: Words, counts: np.ndarray, rounds: int = 4, at_once: int = 5_000) -> np.ndarray:
     """Piece probabilities by language from word counts (words x languages), by expectation maximisation.
 
     ``at_once`` words are taken apart at a time, which bounds the memory, not the result.
     """
+    sums = prefix_sums(words.data)
     chances = np.full((len(pieces), counts.shape[1]), 1 / len(pieces))
     for _ in range(rounds):
         used = np.full_like(chances, 0.01)  # so that no language rules a piece out
         for a in range(0, len(counts), at_once):
             some = slice(a, a + at_once)
-            used += _uses(pieces, chances, replace(words, start=words.start[some], end=words.end[some]), counts[some])
+            used += _uses(chances, *pieces.steps(words.start[some], words.end[some], sums), counts[some])
         chances = used / used.sum(axis=0)
     return chances
 
@@ -173,7 +182,9 @@ def _predicted(model):
         known = model.value
         names = pa.array(known.languages)
         for batch in batches:
-            for piece in slices(batch, limit=4 << 20):
+            others = batch.column("others")
+            texts = batch.column("text") if "text" in batch.schema.names else others.field("text")
+            for piece in slices(pa.RecordBatch.from_arrays([texts, others], names=["text", "others"])):
                 chance = known.posteriors(piece.column("text"))
                 yield pa.RecordBatch.from_arrays([piece.column("others"), names.take(pa.array(chance.argmax(axis=1))), pa.array(chance.max(axis=1))], names=["others", "lang_pred", "score"])
 
@@ -195,7 +206,7 @@ def predicted_languages(docs: DataFrame, vocabulary_file: str, per_language: int
     if model is None:
         return docs.select(*[F.col(f"`{c}`") for c in columns], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     others = F.struct(lettered.alias("_lettered"), *[F.col(f"`{c}`") for c in columns])
-    rows = docs.select("text", others.alias("others"))
+    rows = docs.select(*([] if with_text else ["text"]), others.alias("others"))  # each text is sent once
     schema = rows.select("others").schema.add("lang_pred", "string").add("score", "double")
     out = rows.mapInArrow(_predicted(docs.sparkSession.sparkContext.broadcast(model)), schema)
     sure = F.col("others._lettered")

@@ -73,7 +73,10 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums, from which ``span_hashes`` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * powers(len(data))[0], out=sums[1:])
+    inner = sums[1:]
+    np.take(_BYTE, data, out=inner, mode="clip")
+    inner *= powers(len(data))[0]
+    np.cumsum(inner, out=inner)
     return sums
 
 
