@@ -113,6 +113,55 @@ def test_stream_restart_neither_loses_nor_doubles(spark, data_dir, tmp_path):
     assert_same(standings.counters(), source, feed.STREAM_QUALITY_COUNTERS_SQL)
 
 
+@pytest.mark.parametrize("stop_at", ["silver_by_month", "gold_by_month", "leaderboard_by_month"])
+def test_replayed_batch_mends_a_write_that_stopped_midway(spark, feed_dir, tmp_path, monkeypatch, stop_at):
+    standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
+    standings.create()
+    rows = inc.bronze_month_of(RawTables.from_dir(spark, feed_dir))
+    standings.process_batch(rows.where("race_id <> 3"), 0)
+    write = inc.overwrite_months
+
+    def stop(df, path):
+        if path.endswith(stop_at):
+            for month in (tmp_path / "standings").rglob(f"{stop_at}/m=2021-03-01"):
+                month.rename(tmp_path / "lost")  # as if Spark stopped after it removed the old files
+            raise InterruptedError
+        write(df, path)
+
+    monkeypatch.setattr(inc, "overwrite_months", stop)
+    with pytest.raises(InterruptedError):
+        standings.process_batch(rows, 1)
+    monkeypatch.setattr(inc, "overwrite_months", write)
+    standings.process_batch(rows, 1)
+    full = _gold(spark, feed_dir)
+    assert _rows(standings.gold()) == _rows(full)
+    top = {(r.constructor_id, r.m, r.points_m) for r in standings.leaderboard().collect()}
+    assert top == {(r.constructor_id, r.m, r.points_m) for r in feed.lb.top_k_by_month(full, 10).collect()}
+
+
+def test_race_score_leaves_the_result_itself_out(spark):
+    rows = [(i, 1, i, p) for i, p in enumerate([1.0, 2.0, 3.0, 2.0, 1.0, 3.0, 40.0])]
+    df = spark.createDataFrame(rows, "constructor_results_id bigint, race_id bigint, constructor_id bigint, points double")
+    got = {r.constructor_results_id: r for r in anomaly_scores(df).collect()}
+    others = pd.Series([p for *_, p in rows[:-1]])
+    assert got[6].z_race == pytest.approx((40 - others.mean()) / others.std())
+    assert [i for i, r in got.items() if r.flagged] == [6]
+
+
+def test_schema_checks_read_the_stored_layers(spark, feed_dir):
+    from standings.plans import build, checks
+
+    assert checks.check_required_columns(spark, feed_dir).count() == 0
+    assert checks.check_temporal_type(spark, feed_dir).count() == 0
+    store = build.pipeline_for(spark, feed_dir).store
+    record = store.latest("gold")
+    spoilt = store.read_record(record).drop("mom_growth").withColumn("m", F.col("m").cast("string"))
+    path, stored = store.stage("gold", spoilt)
+    store.commit("gold", path, stored.schema, record["inputs"], {})
+    assert checks.check_required_columns(spark, feed_dir).count() == 1
+    assert checks.check_temporal_type(spark, feed_dir).count() == 1
+
+
 def test_forecast_matches_pandas(spark):
     rows = [(1, "A", dt.date(2021, m, 1), float(v)) for m, v in [(1, 10), (2, 20), (4, 30), (5, 0), (7, 50)]]
     rows += [(2, "B", dt.date(2021, 1, 1), None), (2, "B", dt.date(2021, 3, 1), 5.0)]
