@@ -1,6 +1,6 @@
 """Forecasts of a team's next monthly total, and anomaly scores for delivered results.
 
-Forecast: the mean of the team's last ``window`` non-NULL monthly totals. Its accuracy is
+Forecast: the mean total of the team's last ``window`` months, NULL totals left out. Its accuracy is
 measured on the team's own history: each month's forecast is compared with the total of
 the team's next active month, next to a naive forecast (the last total), so a reader can
 see whether the average beats carrying the last value forward. Windows run per team over
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from standings.operators.enrich import broadcast_if_small
 
 
-def next_month_forecast(gold: DataFrame, window: int = 6) -> DataFrame:
-    """Per team: its latest month, the forecast of its next active month and backtest errors.
+def next_month_forecast(gold: DataFrame, window: int = 6, active_months: int = 12) -> DataFrame:
+    """Per active team: its latest month, the forecast of its next active month and backtest errors.
+
+    A team is active if it has a row in the last ``active_months`` months of gold.
 
     backtest_mae is the mean absolute error of the moving-average forecast over the team's
     history (each month's forecast against the next active month's total); naive_mae is
@@ -38,7 +40,8 @@ def next_month_forecast(gold: DataFrame, window: int = 6) -> DataFrame:
         F.row_number().over(order.orderBy(F.col("m").desc(), F.col("constructor_name").desc_nulls_first())).alias("_rev"),
     )
     scored = F.col("_next").isNotNull() & F.col("forecast").isNotNull() & F.col("points_m").isNotNull()
-    return hist.groupBy("constructor_id").agg(
+    latest = gold.agg(F.add_months(F.max("m"), -active_months).alias("_since"))  # one row
+    teams = hist.groupBy("constructor_id").agg(
         F.max("constructor_name").alias("constructor_name"),
         F.max("m").alias("last_m"),
         F.max(F.when(F.col("_rev") == 1, F.col("forecast"))).alias("forecast_points"),
@@ -46,6 +49,7 @@ def next_month_forecast(gold: DataFrame, window: int = 6) -> DataFrame:
         F.avg(F.when(scored, F.abs(F.col("points_m") - F.col("_next")))).alias("naive_mae"),
         F.count_if(scored).alias("months_scored"),
     )
+    return teams.join(F.broadcast(latest), F.col("last_m") > F.col("_since")).drop("_since")
 
 
 def anomaly_scores(results: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -53,16 +57,22 @@ def anomaly_scores(results: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     ``results`` has constructor_results_id, race_id, constructor_id and points (NULL points
     get no score). score is the larger absolute z-score; a statistic with no spread gives
-    no z-score.
+    no z-score. z_race compares a result with the race's other results: races are small, and
+    one result among seven cannot lie three deviations from a mean that includes it.
     """
     scored = results.where(F.col("points").isNotNull())
     team = scored.groupBy("constructor_id").agg(
         F.avg("points").alias("team_mean"), F.stddev_samp("points").alias("team_std")
     )
-    race = scored.groupBy("race_id").agg(F.avg("points").alias("race_mean"), F.stddev_samp("points").alias("race_std"))
+    race = scored.groupBy("race_id").agg(
+        F.count("points").alias("race_n"), F.avg("points").alias("race_mean"), F.stddev_samp("points").alias("race_std")
+    )
     joined = results.join(broadcast_if_small(team), on="constructor_id", how="left").join(race, on="race_id", how="left")
     z_team = F.try_divide(F.col("points") - F.col("team_mean"), F.nullif(F.col("team_std"), F.lit(0.0)))
-    z_race = F.try_divide(F.col("points") - F.col("race_mean"), F.nullif(F.col("race_std"), F.lit(0.0)))
+    # The race's mean and variance without the result itself, from those with it.
+    n, off = F.col("race_n"), F.col("points") - F.col("race_mean")
+    others_variance = F.try_divide((n - 1) * F.col("race_std") ** 2 - off * off * F.try_divide(n, n - 1), n - 2)
+    z_race = F.when(others_variance > 1e-9, off * F.try_divide(n, n - 1) / F.sqrt(others_variance))
     out = joined.select(
         "constructor_results_id",
         "race_id",

@@ -1,7 +1,8 @@
 """Jobs that check and profile the layers, and audit the raw feed.
 
-Each returns its findings or counters as a DataFrame. The layers are composed lazily
-from the raw tables, so a check runs as one plan without storing anything.
+Each returns its findings or counters as a DataFrame. Checks of columns, types and stages
+look at the stored layers. The others compose the layers lazily from the raw tables, so
+they run as one plan without storing anything.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from standings.operators.clean import quality_issue_counts as issue_counts
 from standings.operators.history import gold_key_conflicts as key_conflicts
 from standings.operators.history import unknown_team_points as unnamed_points
 from standings.operators.leaderboard import month_has_data
+from standings.plans.build import pipeline_for
 from standings.plans.layers import LAYERS_CTE_SQL, _sql_text, deduped, standings_of
 from standings.sources.raw import RawTables, load_constructors, read_table, table_path
 from standings.session import shared_dir
@@ -25,9 +27,16 @@ def _layers(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return standings_of(RawTables.from_dir(spark, source_dir))
 
 
+def _stored_layers(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The stored layers with the columns and types that their files have, built first if missing or stale."""
+    pipeline = pipeline_for(spark, source_dir)
+    pipeline.run()
+    return {layer: spark.read.parquet(record["path"]) for layer, record in pipeline.store.latest_all().items()}
+
+
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Required columns absent from each layer; empty when the layers are built correctly."""
-    layers = _layers(spark, source_dir)
+    """Required columns absent from each stored layer; empty when the layers are built correctly."""
+    layers = _stored_layers(spark, source_dir)
     return quality.missing_columns(
         spark,
         {
@@ -40,8 +49,8 @@ def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_temporal_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Layer columns that must hold dates or date-times but have another type."""
-    layers = _layers(spark, source_dir)
+    """Columns of the stored layers that must hold dates or date-times but have another type."""
+    layers = _stored_layers(spark, source_dir)
     return quality.temporal_type_findings(
         spark,
         [
@@ -66,8 +75,8 @@ def check_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_stage_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze before and after adding the month: counts, repeats, bad months, type, verdict."""
-    layers = _layers(spark, source_dir)
+    """Stored bronze before and after adding the month: counts, repeats, bad months, type, verdict."""
+    layers = _stored_layers(spark, source_dir)
     return quality.stage_invariants(layers["bronze"], layers["bronze_month"], require_unique=False)
 
 
