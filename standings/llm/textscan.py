@@ -47,7 +47,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text; a longer text stands alone."""
+    """Cut a batch into runs of rows with about ``limit`` bytes of text; a longer text stands alone.
+
+    After each run, memory that Arrow holds but no longer uses goes back to the machine, which
+    a worker's JVM needs.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
@@ -55,6 +59,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 20) ->
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
