@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standings.llm.storage import limit_batches
 from standings.llm.textscan import LOWER, mix, prefix_sums, slices, span_hashes, text_bytes, window_hashes, word_spans
 
 UNITS = "mm cm m km g kg mg t l ml s ms h min hour hours minute minutes second seconds day days week weeks month months year years inch inches foot feet yard yards mile miles pound pounds ounce ounces euro euros dollar dollars cent cents percent degrees"
@@ -102,6 +103,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 5
     from items with other parameters. NULL and blank texts hold nothing and are held by
     nothing; an item of fewer words than a window only matches a whole document.
     """
+    limit_batches(docs.sparkSession)
     schema = "{} long, gram long, at long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(_windows("item_id", width), schema.format("item_id"))
     items = items.groupBy("item_id", "gram").agg(F.min(F.struct("at", "slots")).alias("place")).select("item_id", "gram", F.col("place.at").alias("item_at"), F.col("place.slots").alias("item_slots"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standings.llm.samples import held_out, training_sample
+from standings.llm.storage import limit_batches
 from standings.llm.textscan import prefix_sums, slices, span_hashes
 from standings.llm.words import LONGEST_WORD, Words, words_of
 
@@ -199,6 +200,7 @@ def predicted_languages(docs: DataFrame, vocabulary_file: str, per_language: int
     every text if no language is known. Earlier columns of the added names are replaced.
     Without ``with_text`` the texts are left out.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     model = train(docs, vocabulary(vocabulary_file))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standings.llm.components import components, star_links
-from standings.llm.storage import stored
+from standings.llm.storage import limit_batches, stored
 from standings.llm.textscan import mix, runs, shingle_sets, slices
 
 CELLS = 1 << 21  # cells of the frequency table, whatever the corpus; they share counts, which only coarsens the order
@@ -230,6 +230,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     NULL and blank texts have no shingles and link with nothing. Rows that repeat an id each
     give a row.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(texts.mapInArrow(_profiles(width), "doc_id long, n_shingles long, mark long"), "profiles")
     known = profiles.where("n_shingles > 0 and doc_id is not null")

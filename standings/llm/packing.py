@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standings.llm.ranks import SLOTS, numbered
-from standings.llm.storage import stored
+from standings.llm.storage import limit_batches, stored
 from standings.llm.textscan import slices
 
 CACHED_WORDS = 1 << 20
@@ -132,6 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     whose one piece is the end id. ``tokenizer`` is a file of the tokenizers library that
     every executor can read, of the kind that ``WordTokenizer`` takes.
     """
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_token_pieces(tokenizer, end_id, capacity), PIECES)
 
 

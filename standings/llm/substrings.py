@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from standings.llm.storage import stored
+from standings.llm.storage import limit_batches, stored
 from standings.llm.suffixes import equal_neighbours, suffix_order
 from standings.llm.textscan import mix, prefix_sums, runs, slices, span_hashes, text_bytes
 
@@ -244,6 +244,7 @@ def without_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -
     that repeat an id with the same text are one document and all keep what it keeps; other
     texts under the same id are documents of their own, in the order of their checksums.
     """
+    limit_batches(docs.sparkSession)
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     others = [c for c in docs.columns if c not in ("doc_id", "text", *added)]
     variant = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("variant")
