@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.005
+# The same for counts per month, which keep a sketch for every month and need less.
+MONTHLY_RSD = 0.02
 # Accuracy of the quantile summaries (relative rank error is 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -28,7 +30,7 @@ def approx_distinct_pairs(raw_results: DataFrame) -> DataFrame:
 def approx_active_teams_per_month(silver: DataFrame) -> DataFrame:
     """Per month: estimated distinct teams (a NULL id counts once) and exact result rows."""
     return silver.groupBy("m").agg(
-        F.approx_count_distinct(F.struct("constructor_id"), DISTINCT_RSD).alias("approx_teams"),
+        F.approx_count_distinct(F.struct("constructor_id"), MONTHLY_RSD).alias("approx_teams"),
         F.count(F.lit(1)).alias("results"),
     )
 

@@ -13,7 +13,7 @@ so a hot team costs one partial row per task) joined back to the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standings.operators.enrich import broadcast_if_small
@@ -52,13 +52,25 @@ def next_month_forecast(gold: DataFrame, window: int = 6, active_months: int = 1
     return teams.join(F.broadcast(latest), F.col("last_m") > F.col("_since")).drop("_since")
 
 
+def _as_rare(z: Column, n: Column) -> Column:
+    """The normal deviation as rare as ``z``, measured by the mean and spread of the n - 1 other values.
+
+    Such a ``z`` follows Student's t with n - 2 degrees of freedom, but for the mean's own
+    error; Wallace's approximation turns t into a normal deviation.
+    """
+    freedom, t_squared = n - 2, z * z * (n - 1) / n
+    return (8 * freedom + 1) / (8 * freedom + 3) * F.sqrt(freedom * F.log1p(F.try_divide(t_squared, freedom)))
+
+
 def anomaly_scores(results: DataFrame, threshold: float = 3.0) -> DataFrame:
     """z-scores of each result's points against its team and its race; flagged above ``threshold``.
 
     ``results`` has constructor_results_id, race_id, constructor_id and points (NULL points
     get no score). score is the larger absolute z-score; a statistic with no spread gives
     no z-score. z_race compares a result with the race's other results: races are small, and
-    one result among seven cannot lie three deviations from a mean that includes it.
+    one result among seven cannot lie three deviations from a mean that includes it. The
+    fewer the others, the more often they lie close together by chance, so for the score
+    z_race is reduced to the deviations that are as rare in a race of any size.
     """
     scored = results.where(F.col("points").isNotNull())
     team = scored.groupBy("constructor_id").agg(
@@ -84,6 +96,7 @@ def anomaly_scores(results: DataFrame, threshold: float = 3.0) -> DataFrame:
         "race_std",
         z_team.alias("z_team"),
         z_race.alias("z_race"),
+        _as_rare(z_race, n).alias("_race_score"),
     )
-    score = F.greatest(F.abs("z_team"), F.abs("z_race"))
-    return out.withColumn("score", score).withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    score = F.greatest(F.abs("z_team"), F.col("_race_score"))
+    return out.withColumn("score", score).drop("_race_score").withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))

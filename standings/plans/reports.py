@@ -8,7 +8,7 @@ job, instead of one pass per month.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +122,25 @@ def growth_leaders(spark: SparkSession, source_dir: str, k: int = 10) -> DataFra
     return lb.growth_leaders(_lazy_gold(spark, source_dir), k)
 
 
+def stale_month_charts(spark: SparkSession, source_dir: str, published: str = "2020-01-01 00:00:00", k: int = 10) -> DataFrame:
+    """Months whose top-k chart, drawn at ``published``, differs from the chart of all results known now.
+
+    change is 'new' for a month that had no gold rows then, else 'changed'. Charts are equal
+    if they show the same names and totals in the same order.
+    """
+    raw = RawTables.from_dir(spark, source_dir)
+    known = raw.results.where(F.col("ingested_at") < F.lit(published).cast("timestamp_ntz"))
+    bar = F.struct("rank", "constructor_name", "points_m")
+
+    def charts(results: DataFrame, name: str) -> DataFrame:
+        top = lb.top_k_by_month(standings_of(replace(raw, results=results))["gold"], k)
+        return top.groupBy("m").agg(F.sort_array(F.collect_list(bar)).alias(name))  # k bars at most
+
+    now, then = charts(raw.results, "now"), charts(known, "then").withColumnRenamed("m", "then_m")
+    both = now.join(then, F.col("m").eqNullSafe(F.col("then_m")), "left").where(~F.col("now").eqNullSafe(F.col("then")))
+    return both.select("m", month_label("m").alias("label"), F.when(F.col("then").isNull(), "new").otherwise("changed").alias("change"))
+
+
 _RANKED = """
 , ranked AS (
   SELECT *, row_number() OVER (PARTITION BY m ORDER BY points_m DESC NULLS LAST, constructor_id ASC NULLS LAST) AS rank
@@ -174,3 +193,14 @@ SELECT m, rank, constructor_id, constructor_name, points_m, mom_growth FROM (
   FROM gold WHERE mom_growth IS NOT NULL
 ) WHERE rank <= 10
 """
+_CHARTS = _RANKED + """
+SELECT m, list({'name': constructor_name, 'points': points_m} ORDER BY rank) AS bars FROM ranked WHERE rank <= 10 GROUP BY m
+"""
+STALE_MONTH_CHARTS_SQL = (
+    "WITH latest AS (" + LAYERS_CTE_SQL + _CHARTS + "), before AS ("
+    + LAYERS_CTE_SQL.replace("FROM constructor_results", "FROM constructor_results WHERE ingested_at < TIMESTAMP '2020-01-01'") + _CHARTS
+    + """)
+SELECT latest.m, strftime(latest.m, '%Y-%m') AS label, CASE WHEN before.bars IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM latest LEFT JOIN before ON latest.m IS NOT DISTINCT FROM before.m WHERE latest.bars IS DISTINCT FROM before.bars
+"""
+)
