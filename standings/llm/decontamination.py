@@ -2,7 +2,8 @@
 
 Texts are reduced to templates, in which such words become typed slots. Documents that share
 most template windows with a question hold it, provided that each value of the question is
-replaced by the same value wherever it occurs.
+replaced by the same value wherever it occurs. Names are told by their capitals, so windows
+are also compared with the names as they stand: a copy in capitals or in lower case is found.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standings.llm.storage import limit_batches
-from standings.llm.textscan import LOWER, mix, prefix_sums, slices, span_hashes, text_bytes, window_hashes, word_spans
+from standings.llm.textscan import prefix_sums, slices, span_hashes, text_bytes, window_hashes, word_spans
 
 UNITS = "mm cm m km g kg mg t l ml s ms h min hour hours minute minutes second seconds day days week weeks month months year years inch inches foot feet yard yards mile miles pound pounds ounce ounces euro euros dollar dollars cent cents percent degrees"
 CELLS = 1 << 23  # of the filter that keeps windows no question has from leaving their task
@@ -36,59 +38,95 @@ def _hash_of(words: list[str]) -> np.ndarray:
 _UNITS = np.sort(_hash_of(UNITS.split()))
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's template hash and slot value (0: no slot), and each text's first word.
+def _one_case(texts: pa.Array) -> pa.Array:
+    """Texts without differences of case, in any alphabet; capitals write ß as SS."""
+    return pc.replace_substring(pc.utf8_lower(pc.utf8_upper(texts)), "ß", "ss")
 
-    A word with a digit is a number, a unit's name after a number is a unit, and a capitalised
-    word inside a sentence is a name. Punctuation around words doesn't count, and words of
-    nothing else are left out.
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """All bytes, the texts' offsets, and each word's start, end and end with punctuation.
+
+    Punctuation around words doesn't count; a word of nothing else has its end at its start.
     """
     data, offsets = text_bytes(texts)
-    start, end, _ = word_spans(data, offsets)
+    start, close, _ = word_spans(data, offsets)
     plain = np.flatnonzero(_PLAIN[data])
-    a, b = np.searchsorted(plain, start), np.searchsorted(plain, end)
+    a, b = np.searchsorted(plain, start), np.searchsorted(plain, close)
     some = b > a
-    closes = np.isin(data[end - 1], np.frombuffer(b".!?:", dtype=np.uint8))
+    first, end = start.copy(), start.copy()
+    first[some], end[some] = plain[a[some]], plain[b[some] - 1] + 1
+    return data, offsets, first, end, close
+
+
+def _capitals(texts: pa.Array, data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each word of ``texts`` begins with a capital; ``data`` and ``start`` are of the same words in one case."""
+    written, _, at, _, _ = _words(texts)
+    head = written[at]
+    size = 1 + (head >= 0xC0).astype(np.int8) + (head >= 0xE0) + (head >= 0xF0)  # bytes of the first letter
+    capital = np.zeros(len(at), dtype=bool)
+    for k in range(4):
+        more = np.flatnonzero(size > k)
+        capital[more] |= written[at[more] + k] != data[np.minimum(start[more] + k, len(data) - 1)]
+    return capital
+
+
+def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's template hash, the same without name slots, its value, and each text's first word.
+
+    A word with a digit is a number, a unit's name after a number is a unit, and a capitalised
+    word inside a sentence is a name. Words of nothing but punctuation are left out.
+    """
+    data, offsets, start, end, close = _words(_one_case(texts))
+    capital = _capitals(texts, data, start)
+    some = end > start
+    closes = np.isin(data[close - 1], np.frombuffer(b".!?:", dtype=np.uint8))
     lines = np.searchsorted(np.flatnonzero(data == 10), start)
     opens = np.concatenate(([True], closes[:-1] | (lines[1:] != lines[:-1])))[: len(start)]
-    start, end, opens = plain[a[some]], plain[b[some] - 1] + 1, opens[some]
-    word = span_hashes(prefix_sums(LOWER[data]), start, end)
+    start, end, opens, capital = start[some], end[some], opens[some], capital[some]
+    word = span_hashes(prefix_sums(data), start, end)
     digits = np.flatnonzero((data >= 48) & (data < 58))
     number = np.searchsorted(digits, end) > np.searchsorted(digits, start)
     unit = np.concatenate(([False], number[:-1]))[: len(word)] & ~number
     unit[unit] = np.isin(word[unit], _UNITS)
-    head, second = data[start], data[np.minimum(start + 1, len(data) - 1)] if len(data) else data
-    capital = ((head >= 65) & (head < 91)) | ((head == 0xC3) & (second >= 0x80) & (second < 0x9F))
-    name = capital & ~opens & ~number & ~unit
-    slot = number | unit | name
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], word), np.where(slot, word | np.uint64(1), np.uint64(0)), np.searchsorted(start, offsets)
+    spelt = np.select([number, unit], [NUMBER, UNIT], word)
+    return np.where(capital & ~opens & ~number & ~unit, NAME, spelt), spelt, word | np.uint64(1), np.searchsorted(start, offsets)
 
 
 def _windows(id_column: str, width: int, wanted=None):
-    """Template windows with their places and slot values; a shorter text is one window."""
+    """Template windows with their places and values; a shorter text is one window.
+
+    A window with names comes twice, with ``gram`` as its template and with the names as they
+    stand. Without ``wanted``, values are 0 outside slots.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = None if wanted is None else wanted.value
         for batch in batches:
             for piece in slices(batch):
-                words, values, first = templates(piece.column("text"))
+                words, spelt, values, first = templates(piece.column("text"))
+                if cells is None:
+                    values = np.where(np.isin(words, (NUMBER, UNIT, NAME)), values, np.uint64(0))
                 size = np.diff(first)
                 pad = np.zeros(width, dtype=np.uint64)
-                grams = window_hashes(np.concatenate((words, pad)), width)
                 row = np.repeat(np.arange(len(size)), np.maximum(size - width + 1, 0))
                 at = np.flatnonzero(np.arange(len(words)) + width <= np.repeat(first[1:], size))
                 short = np.flatnonzero((size > 0) & (size < width))
-                whole = [window_hashes(np.append(words[a:b], np.uint64(b - a)), b - a + 1)[0] for a, b in zip(first[short], first[short + 1])]
-                row, at, gram = np.concatenate((row, short)), np.concatenate((at, first[short])), np.concatenate((grams[at], np.array(whole, dtype=np.uint64)))
+                window, gram = (
+                    np.concatenate((window_hashes(np.concatenate((kind, pad)), width)[at], *(window_hashes(np.append(kind[a:b], np.uint64(b - a)), b - a + 1) for a, b in zip(first[short], first[short + 1]))))
+                    for kind in (words, spelt)
+                )
+                row, at = np.concatenate((row, short)), np.concatenate((at, first[short]))
+                names = np.flatnonzero(window != gram)
+                row, at, window, gram = (np.concatenate(p) for p in ((row, row[names]), (at, at[names]), (window, window[names]), (window, gram[names])))
                 if cells is not None:
                     hit = cells[(gram & np.uint64(CELLS - 1)).astype(np.int64)]
-                    row, at, gram = row[hit], at[hit], gram[hit]
+                    row, at, window, gram = row[hit], at[hit], window[hit], gram[hit]
                 last = np.minimum(at + width, first[row + 1])
                 held = np.concatenate((values, pad))[at[:, None] + np.arange(width)]
                 held[np.arange(width) >= (last - at)[:, None]] = 0
                 slots = pa.ListArray.from_arrays(np.arange(0, len(at) * width + 1, width, dtype=np.int32), pa.array(held.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(id_column).take(pa.array(row)), pa.array(gram.view(np.int64)), pa.array(at - first[row]), slots], names=[id_column, "gram", "at", "slots"]
+                    [piece.column(id_column).take(pa.array(row)), pa.array(window.view(np.int64)), pa.array(gram.view(np.int64)), pa.array(at - first[row]), slots], names=[id_column, "window", "gram", "at", "slots"]
                 )
 
     return of
@@ -99,28 +137,29 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 5
 
     A document holds an item if it has ``share`` of the item's different template windows of
     ``width`` words, with consistent slots: where both run in parallel, each number, name and
-    unit of the item stands for one value of the document. same_values tells verbatim copies
-    from items with other parameters. NULL and blank texts hold nothing and are held by
+    unit of the item stands for one value of the document. Case doesn't count, except that
+    only capitals tell a name that was replaced. same_values tells verbatim copies from items
+    with other parameters. NULL and blank texts hold nothing and are held by
     nothing; an item of fewer words than a window only matches a whole document.
     """
     limit_batches(docs.sparkSession)
-    schema = "{} long, gram long, at long, slots array<long>"
+    schema = "{} long, window long, gram long, at long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(_windows("item_id", width), schema.format("item_id"))
-    items = items.groupBy("item_id", "gram").agg(F.min(F.struct("at", "slots")).alias("place")).select("item_id", "gram", F.col("place.at").alias("item_at"), F.col("place.slots").alias("item_slots"))
+    items = items.groupBy("item_id", "window", "gram").agg(F.min(F.struct("at", "slots")).alias("place")).select("item_id", "window", "gram", F.col("place.at").alias("item_at"), F.col("place.slots").alias("item_slots"))
     cells = np.zeros(CELLS, dtype=bool)
     listed = items.select(F.col("gram").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).distinct()
     cells[np.array([r.cell for r in listed.toLocalIterator()], dtype=np.int64)] = True  # CELLS numbers at most
     wanted = docs.sparkSession.sparkContext.broadcast(cells)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = texts.mapInArrow(_windows("doc_id", width, wanted), schema.format("doc_id")).join(items, "gram")
-    found = found.withColumns({"line": F.col("at") - F.col("item_at"), "pairs": F.filter(F.arrays_zip("item_slots", "slots"), lambda p: (p["item_slots"] != 0) | (p["slots"] != 0))})
+    found = texts.mapInArrow(_windows("doc_id", width, wanted), schema.format("doc_id")).drop("window").join(items, "gram")
+    found = found.withColumns({"line": F.col("at") - F.col("item_at"), "pairs": F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)})
     run = ["doc_id", "item_id", "line"]
     values = found.where(F.size("pairs") > 0).select(*run, F.explode("pairs").alias("pair")).groupBy(*run, "pair.item_slots")
     clashes = values.agg(F.min("pair.slots").alias("low"), F.max("pair.slots").alias("high")).where("low <> high").select(*run).distinct()
-    counts = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    held = found.join(clashes, run, "left_anti").groupBy("doc_id", "item_id").agg(
-        F.count_distinct("gram").alias("matched"), F.min(F.col("slots") == F.col("item_slots")).alias("same_values")
-    )
+    counts = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    same = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
+    held = found.join(clashes, run, "left_anti").groupBy("doc_id", "item_id", "window").agg(F.max(same).alias("same"))
+    held = held.groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"), F.min("same").alias("same_values"))
     return held.join(counts, "item_id").where(F.col("matched") >= share * F.col("windows")).select("doc_id", "item_id", "matched", "windows", "same_values")
 
 

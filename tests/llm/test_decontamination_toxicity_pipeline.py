@@ -20,6 +20,14 @@ def test_leaks(spark):
     assert decontamination.contaminated_documents(frames[0], frames[1].limit(0)).count() == 0
 
 
+def test_leaks_in_any_case(spark):
+    named = "Yesterday Élodie Straßer and Œdipe Müller met Anna Øster in Évry, where Élodie gave Anna 12 pears and Œdipe took 5 of them back to Paris."
+    docs = [(1, "BEFORE IT. " + named.upper() + " AND AFTER."), (2, named.lower()), (3, named.title()), (4, named.upper().replace("12", "31")), (5, named.replace("Anna", "Ines")), (6, "NOTHING OF THE KIND IS IN THIS TEXT, WHICH HAS 12 WORDS.")]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, named)], "item_id long, text string")
+    got = {r.doc_id: (r.same_values, r.matched == r.windows) for r in decontamination.contaminated_documents(*frames).collect()}
+    assert got == {1: (True, True), 2: (True, True), 3: (True, True), 4: (False, True), 5: (False, True)}
+
+
 def test_held_out_toxicity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     rows = toxicity.document_toxicity(spark, folder).toPandas()
