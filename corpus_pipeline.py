@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the tables ``documents`` and
 ``benchmark``, and returns what it keeps. Results are stored between stages, so a run that
-loses executors repeats one stage at most.
+loses executors repeats one stage at most. Different texts under one id, and texts without an
+id, are documents of their own: each is kept or dropped for what it holds itself.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from standings.llm.storage import stored
 from standings.llm.substrings import without_repeats
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add _row, which tells documents apart where ids repeat or are missing."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those whose language is no likelier than all others."""
     found = predicted_languages(docs, vocabulary_path())
@@ -27,10 +33,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
+
+    One without an id is kept only if no similar one has an id. Of rows that repeat both id and
+    text one stays.
+    """
+    rows = _with_row_key(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, verbatim or with other values."""
-    leaks = contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_key(docs)
+    leaks = contaminated_documents(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,18 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_missing_and_repeated_ids(spark, scratch):
+    texts = [" ".join(f"{word}{k}" for k in "abcdefgh") for word in ("red", "blue", "green", "grey", "pink")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (2, texts[3]), (None, texts[3]), (3, texts[4]), (4, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, scratch)
+    expected = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (3, texts[4]), (4, None), (None, None)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+    spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted((r for r in expected if r[1] not in (texts[0], texts[2])), key=str)
+
+
 def test_pipeline(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
