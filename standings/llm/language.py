@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standings.llm.samples import held_out, training_sample
-from standings.llm.storage import limit_batches
+from standings.llm.storage import limit_batches, stored
 from standings.llm.textscan import prefix_sums, slices, span_hashes
 from standings.llm.words import LONGEST_WORD, Words, words_of
 
@@ -160,22 +160,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, pieces: Pieces, per_language: int = 2000, most_words: int = 200_000) -> LanguageModel | None:
-    """Fit on about ``per_language`` documents of each language, by their ``most_words`` most frequent words.
+    """Fit on about ``per_language`` documents of each language, by its ``most_words`` most frequent words.
 
     Only rows with a language and outside the held-out fifth count. None if there are none.
     """
     sample = training_sample(docs.select("doc_id", "lang", "text").where("text is not null"), "lang", per_language)
     counts = sample.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long")
-    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(most_words).toPandas()
-    if counts.empty:
+    counts = stored(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    if not languages:
         return None
-    languages, words = sorted(counts.lang.unique()), sorted(counts.word.unique())
-    raw = [w.encode()[: LONGEST_WORD + 1] for w in words]
-    ends = np.cumsum([len(w) for w in raw])
-    listed = Words(np.frombuffer(b"".join(raw), dtype=np.uint8), np.concatenate(([0], ends[:-1])), ends, np.arange(len(raw)), np.arange(2))
-    table = np.zeros((len(words), len(languages)))
-    table[np.searchsorted(words, counts.word), np.searchsorted(languages, counts.lang)] = counts.n
-    return LanguageModel(languages, pieces, fit(pieces, listed, table))
+    chances = []
+    for lang in languages:  # one at a time, which bounds the memory
+        own = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(most_words).toPandas()
+        raw = [w.encode()[: LONGEST_WORD + 1] for w in own.word]
+        ends = np.cumsum([len(w) for w in raw])
+        listed = Words(np.frombuffer(b"".join(raw), dtype=np.uint8), np.concatenate(([0], ends[:-1])), ends, np.arange(len(raw)), np.arange(2))
+        chances.append(fit(pieces, listed, own.n.to_numpy(dtype=float)[:, None]))
+    return LanguageModel(languages, pieces, np.hstack(chances))
 
 
 def _predicted(model):

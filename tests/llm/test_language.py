@@ -51,3 +51,10 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.lang_pred) for r in out.collect()}
     assert out.count() == len(rows) and {(1, "en"), (3, "fr"), (4, "und"), (5, "und"), (6, "und"), (None, "en")} < got
     assert language.predicted_languages(spark.createDataFrame([], schema), language.vocabulary_path()).count() == 0
+
+
+def test_every_language_is_learned_within_the_word_limit(spark):
+    rows = [(k, "the cat and the dog and the bird", "en") for k in range(60)] + [(k, "le chat et le chien", "fr") for k in range(60, 66)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language.Pieces([b" the", b" le"]), most_words=3)
+    assert model.languages == ["en", "fr"]
+    assert model.posteriors(pa.array(["le chien", "the dog"])).argmax(axis=1).tolist() == [1, 0]
