@@ -21,7 +21,6 @@ from standings.llm.storage import limit_batches, stored
 from standings.llm.textscan import prefix_sums, slices, span_hashes
 from standings.llm.words import LONGEST_WORD, Words, words_of
 
-LONGEST_PIECE = 12  # bytes; longer pieces are left out
 UNKNOWN = "und"
 
 
@@ -29,7 +28,8 @@ class Pieces:
     """A vocabulary of byte strings that finds all its members in many words at once."""
 
     def __init__(self, members: list[bytes]):
-        members = sorted({m for m in members if 0 < len(m) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+        members = sorted({m for m in members if m} | {bytes([b]) for b in range(256)})
+        self.longest = min(max(map(len, members)), LONGEST_WORD + 1)  # bytes; no word has room for more
         data = np.frombuffer(b"".join(members), dtype=np.uint8)
         ends = np.cumsum([len(m) for m in members])
         hashes = span_hashes(prefix_sums(data), np.concatenate(([0], ends[:-1])), ends)
@@ -51,7 +51,7 @@ class Pieces:
         word = np.repeat(np.arange(len(size)), size)
         place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
         at, found = start[word] + place, {}
-        for length in range(1, LONGEST_PIECE + 1):
+        for length in range(1, self.longest + 1):
             fits = np.flatnonzero(place + length <= size[word])
             hashes = span_hashes(sums, at[fits], at[fits] + length)
             likely = self.maybe[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)]

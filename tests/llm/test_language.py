@@ -32,6 +32,15 @@ def test_forward_pass_sums_all_segmentations():
     assert np.diff(words.first).tolist() == [2, 0, 2, 1]
 
 
+def test_long_pieces_count():
+    words = language.words_of(pa.array(["investigation", "ноября"]))
+    for members in ([b" investigation"], [" ноября".encode()]):
+        without, pieces = language.Pieces([]), language.Pieces(members)
+        chances = [np.full((len(p), 1), 0.001) for p in (without, pieces)]
+        gain = np.exp(language.log_likelihoods(pieces, chances[1], words)) - np.exp(language.log_likelihoods(without, chances[0], words))
+        assert np.isclose(gain.max(), 0.001) and len(pieces) == len(without) + 1
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = language.document_languages(spark, folder).toPandas()
