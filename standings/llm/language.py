@@ -22,6 +22,7 @@ from standings.llm.textscan import prefix_sums, slices, span_hashes
 from standings.llm.words import LONGEST_WORD, Words, words_of
 
 UNKNOWN = "und"
+SCALE = 1e4  # by which each byte raises a word's probability while it is summed, so that unlikely ones don't become 0
 
 
 class Pieces:
@@ -83,8 +84,8 @@ def log_likelihoods(pieces: Pieces, chances: np.ndarray, words: Words, at_once:
         forward = np.zeros((node[-1], chances.shape[1]))
         forward[node[:-1]] = 1
         for source, target, piece in steps:
-            forward[target] += forward[source] * chances[piece]
-        found[some] = np.log(forward[node[1:] - 1])
+            forward[target] += forward[source] * (chances[piece] * SCALE ** int(target[0] - source[0]))
+        found[some] = np.log(forward[node[1:] - 1]) - np.log(SCALE) * np.diff(node)[:, None] + np.log(SCALE)
     return found
 
 
@@ -93,12 +94,12 @@ def _uses(chances: np.ndarray, node: np.ndarray, steps: list[tuple[np.ndarray, n
     forward, backward, used = np.zeros((node[-1], counts.shape[1])), np.zeros((node[-1], counts.shape[1])), np.zeros_like(chances)
     forward[node[:-1]] = 1
     for source, target, piece in steps:
-        forward[target] += forward[source] * chances[piece]
+        forward[target] += forward[source] * (chances[piece] * SCALE ** int(target[0] - source[0]))
     backward[node[1:] - 1] = counts / forward[node[1:] - 1]
     place = [int(source[0] - node[np.searchsorted(node, source[0], "right") - 1]) for source, _, _ in steps]
     for k in sorted(range(len(steps)), key=lambda k: -place[k]):
         source, target, piece = steps[k]
-        share = chances[piece] * backward[target]
+        share = chances[piece] * SCALE ** int(target[0] - source[0]) * backward[target]
         backward[source] += share
         for lang in range(counts.shape[1]):
             used[:, lang] += np.bincount(piece, forward[source, lang] * share[:, lang], len(chances))
@@ -139,10 +140,11 @@ class LanguageModel:
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of every language; equal ones if it has no words."""
         words = words_of(texts)
-        sums = np.zeros((len(words.code) + 1, len(self.languages)))
-        if len(words.code):
-            np.cumsum(log_likelihoods(self.pieces, self.chances, words)[words.code], axis=0, out=sums[1:])
-        total = sums[words.first[1:]] - sums[words.first[:-1]]
+        total = np.zeros((len(texts), len(self.languages)))
+        filled = words.first[1:] > words.first[:-1]
+        if filled.any():
+            own = log_likelihoods(self.pieces, self.chances, words)[words.code]
+            total[filled] = np.add.reduceat(own, words.first[:-1][filled])  # each text on its own
         total = np.exp(total - total.max(axis=1, keepdims=True))
         return total / total.sum(axis=1, keepdims=True)
 

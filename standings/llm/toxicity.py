@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> Toxicity
     counts = {r.toxic: r["count"] for r in labels.where(~held_out()).groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
-    sample = docs.where("text is not null").select("doc_id", "text").join(training_sample(labels, "toxic", per_label), "doc_id")
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(training_sample(labels, "toxic", per_label)), "doc_id")  # ids of about 2 * per_label texts
     rows = sample.select("toxic", "text").mapInArrow(_bags, "toxic int, buckets binary, times binary").collect()  # of the sample
     toxic = np.array([r.toxic for r in rows], dtype=np.int64)
     if len(set(toxic.tolist())) < 2:

@@ -67,3 +67,13 @@ def test_every_language_is_learned_within_the_word_limit(spark):
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language.Pieces([b" the", b" le"]), most_words=3)
     assert model.languages == ["en", "fr"]
     assert model.posteriors(pa.array(["le chien", "the dog"])).argmax(axis=1).tolist() == [1, 0]
+
+
+def test_rare_scripts_leave_other_texts_alone(spark):
+    rows = [(k, "the cat and the dog and the bird", "en") for k in range(60)] + [(k, "le chat et le chien", "fr") for k in range(60, 120)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language.vocabulary(language.vocabulary_path()))
+    plain = ["the dog", "le chien", "", "the bird and le chat"]
+    rare = ["ພາສາລາວເປັນພາສາທາງການຂອງສາທາລະນະລັດ" * 9, "ᏣᎳᎩᎦᏬᏂᎯᏍᏗ" * 40, "ꆈꌠꁱꂷꀉꀊꀋꀌꀍꀎ" * 40]
+    alone, mixed = model.posteriors(pa.array(plain)), model.posteriors(pa.array(rare + plain))
+    assert np.isfinite(mixed).all() and np.allclose(mixed.sum(axis=1), 1)
+    assert np.array_equal(mixed[len(rare):], alone)
