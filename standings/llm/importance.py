@@ -128,18 +128,21 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 10, buckets: in
     gain = gains(bucket_counts(target, buckets, longest), bucket_counts(texts, buckets, longest))
     weighed = texts.mapInArrow(_weighed(gain, longest), "doc_id long, n_words long, n_features long, weight long")
     scored = stored(weighed.withColumn("score", F.col("weight") + noise(seed)), "importance")
-    # Scores are whole numbers of a narrow range, so their counts are few whatever the corpus.
     able = F.col("n_words") >= fewest_words
-    counts = scored.where(able).groupBy("score").agg(F.count("*").alias("_n"))
-    above = F.coalesce(F.sum("_n").over(Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("_n").over(Window.partitionBy())
-    places = counts.select("score", above.alias("_above"), F.floor(total * percent / 100).alias("_drawn")).where("_above < _drawn")
-    ranked = scored.where(able).join(F.broadcast(places), "score")
-    ranked = ranked.withColumn("rank", F.col("_above") + F.row_number().over(Window.partitionBy("score").orderBy(F.col("doc_id").asc_nulls_last())))
-    drawn = F.col("rank") <= F.col("_drawn")
+    # Scores are whole numbers of a narrow range, so there are few different ones whatever the corpus.
+    counts = scored.where(able).groupBy("score").agg(F.count("*").alias("n")).orderBy(F.desc("score")).collect()
+    drawn, above, places = sum(r.n for r in counts) * percent // 100, 0, []
+    for row in counts:
+        if above >= drawn:
+            break
+        places.append((row.score, above))
+        above += row.n
     columns = ["doc_id", "n_features", "weight", "score"]
-    rest = scored.join(F.broadcast(places.select("score", F.lit(True).alias("_high"))), "score", "left").where(~able | F.col("_high").isNull())
-    return ranked.select(*columns, F.when(drawn, F.col("rank")).cast("long").alias("rank")).unionByName(rest.select(*columns, F.lit(None).cast("long").alias("rank")))
+    high = able & (F.col("score") >= places[-1][0]) if places else F.lit(False)
+    ranked = scored.where(high).join(F.broadcast(docs.sparkSession.createDataFrame(places, "score long, above long")), "score")
+    place = F.col("above") + F.row_number().over(Window.partitionBy("score").orderBy(F.col("doc_id").asc_nulls_last()))
+    ranked = ranked.select(*columns, place.alias("rank")).withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank")))
+    return ranked.unionByName(scored.where(~high).select(*columns, F.lit(None).cast("long").alias("rank")))
 
 
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
