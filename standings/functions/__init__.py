@@ -2,6 +2,7 @@
 
 from standings.functions.columns import (
     MISSING_VALUE_TOKENS,
+    fraction_to_id,
     growth,
     instant_to_wall_clock,
     month_label,
@@ -9,6 +10,7 @@ from standings.functions.columns import (
     month_start,
     months_between_starts,
     nan_to_null,
+    nanoseconds_to_wall_clock,
     null_if_token,
     parse_month_label,
     points_problem,
@@ -19,6 +21,7 @@ from standings.functions.columns import (
 
 __all__ = [
     "MISSING_VALUE_TOKENS",
+    "fraction_to_id",
     "growth",
     "instant_to_wall_clock",
     "month_label",
@@ -26,6 +29,7 @@ __all__ = [
     "month_start",
     "months_between_starts",
     "nan_to_null",
+    "nanoseconds_to_wall_clock",
     "null_if_token",
     "parse_month_label",
     "points_problem",

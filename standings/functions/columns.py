@@ -109,6 +109,11 @@ def to_id(c: Column | str, *, is_text: bool = False) -> Column:
     return c.cast("bigint")
 
 
+def fraction_to_id(c: Column | str) -> Column:
+    """The 64-bit id in a column of floating-point numbers, as some tools store ids when one is missing; NaN is NULL."""
+    return nan_to_null(_col(c).cast("double")).cast("bigint")
+
+
 def to_local_timestamp(c: Column | str, *, what: str = "date-time") -> Column:
     """Parse date or date-time text into TIMESTAMP_NTZ on the written wall clock.
 
@@ -136,6 +141,13 @@ def instant_to_wall_clock(c: Column | str, source_tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(source_tz), utc_wall)
 
 
+def nanoseconds_to_wall_clock(c: Column | str) -> Column:
+    """TIMESTAMP_NTZ of whole nanoseconds since 1970, rounded down to microseconds."""
+    c = _col(c)
+    micros = F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000))  # ``div`` alone rounds towards 0
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a date or TIMESTAMP_NTZ, as DATE.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: set[str] = set()  # version folders that this store has written
         # The commit log is a JSON table partitioned by layer; appending an empty batch
         # creates it, so later reads never meet a missing folder.
         self.spark.createDataFrame([], _COMMIT_TABLE_SCHEMA).write.mode("append").partitionBy("layer").json(
@@ -71,6 +73,7 @@ class LayerStore:
         """Write ``df`` into a new, uncommitted version folder and return it read back."""
         version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{layer}/v{version}"
+        self.made.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -78,10 +81,13 @@ class LayerStore:
         stored = self.spark.read.schema(df.schema).parquet(path)
         return path, stored
 
-    def commit(self, layer: str, path: str, schema: StructType, inputs: str, metrics: dict) -> dict:
-        """Publish a staged version; from now on readers see it."""
+    def commit(self, layer: str, path: str, schema: StructType, inputs: str, metrics: dict, version: str | None = None) -> dict:
+        """Publish a staged version; from now on readers see it.
+
+        ``version`` names an earlier one whose rows these are, so that layers built from it stay valid.
+        """
         record = {
-            "version": path.rsplit("/v", 1)[-1],
+            "version": version or path.rsplit("/v", 1)[-1],
             "path": path,
             "inputs": inputs,
             "committed_at": int(time.time() * 1000),
@@ -98,29 +104,24 @@ class LayerStore:
         return record
 
 
+def files_behind(df: DataFrame) -> list[str]:
+    """Paths of the files that a file-based DataFrame reads, from Spark's own listing."""
+    return [unquote(path) for path in df.inputFiles()]
+
+
 def input_fingerprint(*frames: DataFrame) -> str:
     """Identity of the files behind file-based DataFrames: path, size and modification time.
 
-    Any rewrite of an input changes it. One small aggregate over the scans' file metadata
-    (no data columns are read); one row per input reaches the driver.
+    Any rewrite of an input changes it. Only the files' listing is read, not their content; one
+    small row per input reaches the driver.
     """
-    files = None
-    for i, df in enumerate(frames):
-        part = df.select(
-            F.lit(i).alias("i"),
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").alias("t"),
-        )
-        files = part if files is None else files.unionByName(part)
-    rows = (
-        files.distinct()
-        .groupBy("i")
-        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("p", "s", "t")).alias("h"))
-        .collect()
-    )
-    by_input = {r["i"]: f"{r['n']}:{r['h']}" for r in rows}
-    return "|".join(by_input.get(i, "0:0") for i in range(len(frames)))
+    marks = []
+    for df in frames:
+        files = files_behind(df)
+        mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        found = df.sparkSession.read.format("binaryFile").load(files).agg(mark).first()[0] if files else 0
+        marks.append(f"{len(files)}:{found}")
+    return "|".join(marks)
 
 
 def _by_month(df: DataFrame, month: str, files_per_month: int) -> DataFrame:

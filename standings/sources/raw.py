@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from standings.functions.columns import (
     to_local_timestamp,
     to_number,
 )
+from standings.sources.layers import files_behind
 
 RACES = "races"
 CONSTRUCTORS = "constructors"
@@ -27,22 +30,35 @@ CONSTRUCTOR_RESULTS = "constructor_results"
 CIRCUITS = "circuits"
 
 
-def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw table. CSV is read with a header, every column as text.
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Headed CSV files, every column as text and found by the name that its own file gives it.
 
-    Doubled quotes inside quoted CSV values are unescaped and quoted values may hold
-    commas or line breaks.
+    ``path`` is a file or a folder of files, which may order their columns differently; columns
+    that only some of them have are left out. Doubled quotes inside quoted values are unescaped,
+    and quoted values may hold commas or line breaks. A file is then read by one task: without
+    ``line_breaks`` in values, large files are split.
     """
+
+    def read(files: list[str] | str) -> DataFrame:
+        options = {"header": True, "escape": '"', "multiLine": line_breaks, "inferSchema": False}
+        return spark.read.options(**options).csv(files)
+
+    files = files_behind(spark.read.text(path))
+    if len(files) < 2:
+        return read(path)
+    with ThreadPool(16) as pool:  # Spark reads one line of each file
+        headers = pool.map(lambda file: tuple(read(file).columns), files)
+    by_header: dict[tuple, list[str]] = {}
+    for file, header in zip(files, headers):
+        by_header.setdefault(header, []).append(file)
+    shared = [c for c in headers[0] if all(c in header for header in by_header)]
+    return reduce(DataFrame.unionByName, (read(group).select([f"`{c}`" for c in shared]) for group in by_header.values()))
+
+
+def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table; see :func:`read_csv` for CSV."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("inferSchema", False)
-            .csv(path)
-        )
-    return spark.read.format(fmt).load(path)
+    return read_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
 
 
 def _require(df: DataFrame, columns: list[str], table: str) -> None:
