@@ -26,10 +26,22 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns but ``used`` in one, so that an operator's own columns replace none of them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*[c for c in used if c in docs.columns], F.struct(F.lit(0).alias("_none"), *others).alias("_others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(c if c in used else f"_others.`{c}`") for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those whose language is no likelier than all others."""
-    found = predicted_languages(docs, vocabulary_path())
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    used = ("doc_id", "text", "lang")
+    found = predicted_languages(_packed(docs, *used), vocabulary_path())
+    return _unpacked(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)), docs, *used)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +59,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut every 100-byte string that an earlier document has; documents of nothing else go."""
-    cut = without_repeats(docs, as_text=True).where("trim(kept) <> ''")
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
+    cut = without_repeats(_packed(docs, "doc_id", "text"), as_text=True).where("trim(kept) <> ''")
+    out = _unpacked(cut.withColumn("text", F.col("kept")), docs, "doc_id", "text")
+    return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
