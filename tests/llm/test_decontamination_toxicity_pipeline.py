@@ -15,7 +15,7 @@ def test_leaks(spark):
     items = [(10, QUESTION), (11, "Short one!"), (12, None), (13, " ")]
     frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.contaminated_documents(*frames).collect()}
-    assert got == {(1, 10): True, (2, 10): False, (7, 11): True}
+    assert got == {(1, 10): True, (2, 10): False, (7, 11): True, (9, 11): True}
     assert decontamination.contaminated_documents(frames[0].limit(0), frames[1]).count() == 0
     assert decontamination.contaminated_documents(frames[0], frames[1].limit(0)).count() == 0
 
@@ -28,6 +28,24 @@ def test_leaks_in_any_case(spark):
     assert got == {1: (True, True), 2: (True, True), 3: (True, True), 4: (False, True), 5: (False, True)}
 
 
+def test_leaks_with_other_names_and_short_items(spark):
+    question = "Anna has 12 apples and buys 5 more at the market. Anna gives 4 of them to her friend. How many apples does she have now?"
+    renamed = question.replace("Anna", "Nora")
+    short, capitals = "Who painted the ceiling?", "DORA WENT HOME WITH BEN AND CARL TODAY"
+    docs = [
+        (1, "Some words. " + renamed + " More words."),
+        (2, renamed.replace("12", "31")),
+        (3, question.replace("Anna gives", "Nora gives").replace("Anna has", "Emma has")),
+        (4, "In the guide's notes stands: who painted the ceiling, and when? " + "Other words follow here. " * 50),
+        (5, "Who painted the wall? The ceiling is white."),
+        (6, "NOTHING OF THE KIND IS IN THIS TEXT WHICH IS ALL IN CAPITALS"),
+        (7, capitals.lower()),
+    ]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, question), (11, short), (12, capitals)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.contaminated_documents(*frames).collect()}
+    assert got == {(1, 10): False, (2, 10): False, (4, 11): True, (7, 12): True}
+
+
 def test_held_out_toxicity(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     rows = toxicity.document_toxicity(spark, folder).toPandas()
@@ -57,6 +75,18 @@ def test_missing_and_repeated_ids(spark, scratch):
     assert sorted(map(tuple, clean.collect()), key=str) == sorted((r for r in expected if r[1] not in (texts[0], texts[2])), key=str)
 
 
+def test_stages_keep_columns_named_like_their_own(spark, scratch):
+    texts = ["the small house stands by the old river", "das kleine Haus steht am alten Fluss"] * 4
+    rows = [(k, f"{text} {k} {'abcdefgh'[k] * 9}", text[:3], 7.5, "mine", k) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, kept string, n_bytes int")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns, name
+        left = out.collect()
+        assert left and all((r.score, r.kept, r.n_bytes) == (7.5, "mine", r.doc_id) for r in left), name
+
+
 def test_pipeline(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
