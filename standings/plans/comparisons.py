@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standings.operators.eras import performance_eras as eras_of
+from standings.operators.history import points_share_by_month
+from standings.operators.ratings import team_strengths
 from standings.plans.layers import LAYERS_CTE_SQL, _sql_text, standings_of
 from standings.functions.columns import MISSING_VALUE_TOKENS
 from standings.plans.loads import load_circuits
-from standings.sources.raw import RawTables
+from standings.session import shared_dir
+from standings.sources.raw import RawTables, load_constructors
 
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +38,23 @@ def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def team_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every team that met another, with its wins and its strength on one scale for all times.
+
+    The meetings are stored first, since the fit reads them many times.
+    """
+    path = f"{shared_dir(spark, 'ratings')}/meetings"
+    head_to_head(spark, source_dir).write.parquet(path)
+    rated = team_strengths(spark.read.parquet(path))
+    names = load_constructors(RawTables.from_dir(spark, source_dir).constructors)
+    return rated.join(names, "constructor_id", "left").select("constructor_id", "constructor_name", "meetings", "wins", "strength")
+
+
+def performance_eras(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's eras of steady performance, from its share of every month's points."""
+    return eras_of(points_share_by_month(standings_of(RawTables.from_dir(spark, source_dir))["gold"]))
+
+
 def points_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Races, results and points by venue country, year and team, with all subtotals.
 
