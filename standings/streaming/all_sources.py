@@ -70,14 +70,15 @@ class AllSourcesStandings:
             path = f"{self.root}/due/{uuid.uuid4().hex}"
             results.join(known, "race_id", "left_semi").unionByName(waited).write.parquet(path)
             due = self.spark.read.schema(RESULT_SCHEMA).parquet(path)
-            of_named = self.gold_layer.read().join(teams, "constructor_id", "left_semi").select("m")
+            gold = self.gold_layer.read()
+            of_named = gold.join(teams, "constructor_id", "left_semi").select("m")
             months = {r["m"] for r in self._enriched(due).select("m").union(of_named).distinct().collect()}
             if months:
-                self._replace(due, months)
+                self._replace(due, months, gold)
         finally:
             batch.unpersist()
 
-    def _replace(self, due: DataFrame, months: set) -> None:
+    def _replace(self, due: DataFrame, months: set, gold: DataFrame) -> None:
         """Merge ``due`` into silver's ``months``, then bring the totals and growth of their teams up to date."""
         stored = self.silver_layer.read().where(in_months(months)).select(*due.columns)
         self.silver_layer.replace(silver_of(self._enriched(stored.unionByName(due))), months)
@@ -85,7 +86,6 @@ class AllSourcesStandings:
         key = ["constructor_id", "constructor_name", "m", "points_m"]
         totals = monthly_totals(self.silver_layer.read().where(in_months(months))).select(*key)
         teams = totals.select(F.col("constructor_id").alias("_team")).distinct()
-        gold = self.gold_layer.read()
         touched = gold["constructor_id"].eqNullSafe(teams["_team"])
         before = gold.join(teams, touched, "left_semi")
         after = with_growth(before.where(~in_months(months)).select(*key).unionByName(totals)).select(*GOLD_COLUMNS)
