@@ -1,10 +1,15 @@
-"""Races are joined without sending them all to every task."""
+"""Races are joined without sending them all to every task, and results are dealt over all tasks."""
 
 import pytest
 
+from standings.plans import checks
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
+QUERIES = [
+    checks.dedupe_keep_best,
+]
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -17,6 +22,17 @@ def folder(spark, tmp_path_factory):
     return root
 
 
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
+def test_results_are_dealt_over_all_tasks(spark, folder, query):
+    plan = _plan(query(spark, folder))
+    assert "SortMergeJoin [race_id" in plan
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_stream_does_not_broadcast_races(spark, folder):
     raw = RawTables.from_dir(spark, folder)
     stream = feed.results_stream(spark, folder, "constructor_results*.parquet", 1)
