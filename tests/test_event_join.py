@@ -2,12 +2,13 @@
 
 import pytest
 
-from standings.plans import checks
+from standings.plans import checks, history
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
 QUERIES = [
     checks.dedupe_keep_best,
+    history.monthly_points,
 ]
 
 
