@@ -8,6 +8,7 @@ from standings.streaming import feed
 
 QUERIES = [
     checks.dedupe_keep_best,
+    checks.check_unique_key,
     history.monthly_points,
 ]
 
