@@ -2,13 +2,14 @@
 
 import pytest
 
-from standings.plans import checks, history
+from standings.plans import checks, history, incremental
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
 QUERIES = [
     checks.dedupe_keep_best,
     checks.check_unique_key,
+    incremental.gold_points_history,
     history.monthly_points,
 ]
 
