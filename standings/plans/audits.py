@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from standings.functions.columns import month_start
 from standings.operators.clean import blank_negative
+from standings.operators.enrich import join_event_dates, spread
 from standings.plans.layers import LAYERS_CTE_SQL, standings_of
 from standings.sources.raw import RawTables, load_constructor_results, load_races
 
@@ -20,10 +21,10 @@ def explain_team_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     The counted points of a team's month add up to its total.
     """
     raw = RawTables.from_dir(spark, source_dir)
-    typed = load_constructor_results(raw.results, keep=["constructorResultsId"])
+    typed = spread(load_constructor_results(raw.results, keep=["constructorResultsId"]))
     deliveries = typed.groupBy(F.col("constructorResultsId").alias("constructor_results_id"), *PAIR, "points").agg(F.count(F.lit(1)).alias("copies"))
     best = Window.partitionBy(*PAIR).orderBy(F.col("points").desc_nulls_last(), "constructor_results_id")
-    judged = deliveries.withColumn("kept_id", F.first("constructor_results_id").over(best)).join(load_races(raw.races), "race_id", "left")
+    judged = join_event_dates(deliveries.withColumn("kept_id", F.first("constructor_results_id").over(best)), load_races(raw.races))
     fate = (
         F.when(F.col("kept_id") != F.col("constructor_results_id"), "replaced")
         .when(F.col("points").isNull(), "missing")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from standings.plans import checks, history, incremental
+from standings.plans import audits, checks, history, incremental
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
@@ -10,6 +10,7 @@ QUERIES = [
     checks.dedupe_keep_best,
     checks.check_unique_key,
     incremental.gold_points_history,
+    audits.explain_team_totals,
     history.monthly_points,
 ]
 
