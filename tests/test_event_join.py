@@ -11,6 +11,7 @@ QUERIES = [
     checks.check_unique_key,
     incremental.gold_points_history,
     audits.explain_team_totals,
+    history.active_month_gaps,
     history.monthly_points,
 ]
 
