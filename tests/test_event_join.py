@@ -2,7 +2,7 @@
 
 import pytest
 
-from standings.plans import audits, checks, history, incremental
+from standings.plans import audits, checks, estimates, history, incremental
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
@@ -12,6 +12,7 @@ QUERIES = [
     incremental.gold_points_history,
     audits.explain_team_totals,
     history.active_month_gaps,
+    estimates.approx_active_teams_per_month,
     history.monthly_points,
 ]
 
