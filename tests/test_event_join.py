@@ -13,6 +13,7 @@ QUERIES = [
     audits.explain_team_totals,
     history.active_month_gaps,
     estimates.approx_active_teams_per_month,
+    estimates.approx_month_points_quantiles,
     history.monthly_points,
 ]
 
