@@ -2,7 +2,7 @@
 
 import pytest
 
-from standings.plans import audits, checks, estimates, history, incremental
+from standings.plans import audits, checks, estimates, history, incremental, reports
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
@@ -14,6 +14,7 @@ QUERIES = [
     history.active_month_gaps,
     estimates.approx_active_teams_per_month,
     estimates.approx_month_points_quantiles,
+    reports.chart_series,
     history.monthly_points,
 ]
 
