@@ -15,6 +15,7 @@ QUERIES = [
     estimates.approx_active_teams_per_month,
     estimates.approx_month_points_quantiles,
     reports.chart_series,
+    history.cumulative_points,
     history.monthly_points,
 ]
 
