@@ -16,6 +16,7 @@ QUERIES = [
     estimates.approx_month_points_quantiles,
     reports.chart_series,
     history.cumulative_points,
+    checks.gold_key_conflicts,
     history.monthly_points,
 ]
 
