@@ -17,6 +17,7 @@ QUERIES = [
     reports.chart_series,
     history.cumulative_points,
     checks.gold_key_conflicts,
+    reports.growth_leaders,
     history.monthly_points,
 ]
 
