@@ -18,6 +18,7 @@ QUERIES = [
     history.cumulative_points,
     checks.gold_key_conflicts,
     reports.growth_leaders,
+    history.leader_streaks,
     history.monthly_points,
 ]
 
