@@ -19,6 +19,7 @@ QUERIES = [
     checks.gold_key_conflicts,
     reports.growth_leaders,
     history.leader_streaks,
+    reports.month_catalog,
     history.monthly_points,
 ]
 
