@@ -20,6 +20,7 @@ QUERIES = [
     reports.growth_leaders,
     history.leader_streaks,
     reports.month_catalog,
+    history.month_rank_change,
     history.monthly_points,
 ]
 
