@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from standings.plans import audits
 from standings.streaming.feed import append_to_bronze, results_stream
-from standings.streaming.final_totals import TOTALS_SCHEMA, final_monthly_totals, late_deliveries
+from standings.streaming.final_totals import TOTALS_SCHEMA, append_final_totals, final_monthly_totals, late_deliveries
 
 BRONZE_MONTH = "race_id bigint, constructor_id bigint, constructor_name string, points double, m date"
 
@@ -31,6 +31,19 @@ def test_late_results_leave_final_totals_alone(spark, scratch):
     assert {tuple(r) for r in late.collect()} == {(jan, 1), (feb, 1)}
 
 
+def test_open_months_are_kept_on_disk(spark, scratch):
+    """One made-up result; its state lies in RocksDB, and the session's settings are as before."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.createDataFrame([(1, 10, "Alder", 6.0, dt.date(2021, 3, 1))], BRONZE_MONTH).write.parquet(f"{scratch}/feed/part=0")
+    stream = final_monthly_totals(results_stream(spark, f"{scratch}/feed", "part=*", 1))
+    query = append_final_totals(stream, f"{scratch}/totals", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all(any("rocksdb" in metric for metric in state["customMetrics"]) for state in states)
+    assert spark.conf.get(provider) == before
+
+
 def test_deliveries_behind_a_total(spark, scratch):
     """Made-up deliveries of two teams in one race, with a repeat, a correction downwards and a disqualification."""
     results = [
