@@ -139,6 +139,21 @@ def test_replayed_batch_mends_a_write_that_stopped_midway(spark, feed_dir, tmp_p
     assert top == {(r.constructor_id, r.m, r.points_m) for r in feed.lb.top_k_by_month(full, 10).collect()}
 
 
+def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatch):
+    standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
+    standings.create()
+    rows = inc.bronze_month_of(RawTables.from_dir(spark, feed_dir)).localCheckpoint()
+    merged = []
+    upsert = standings.layers.upsert
+    monkeypatch.setattr(standings.layers, "upsert", lambda waiting: merged.append(waiting.count()) or upsert(waiting))
+    for batch_id in range(4):
+        standings.process_batch(rows.where(F.col("race_id") == batch_id + 1), batch_id)  # 4, 4, 3 and 3 results
+    assert merged == [4, 4]
+    assert _rows(standings.gold()) == _rows(_gold(spark, feed_dir))  # a reader misses nothing
+    assert merged == [4, 4, 6]
+    assert standings.counters().first()["dropped"] == len(RESULTS) - standings.silver().count()
+
+
 def test_race_score_leaves_the_result_itself_out(spark):
     rows = [(i, 1, i, p) for i, p in enumerate([1.0, 2.0, 3.0, 2.0, 1.0, 3.0, 40.0])]
     df = spark.createDataFrame(rows, "constructor_results_id bigint, race_id bigint, constructor_id bigint, points double")
