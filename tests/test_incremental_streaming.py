@@ -151,7 +151,8 @@ def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatc
     assert merged == [4, 4]
     assert _rows(standings.gold()) == _rows(_gold(spark, feed_dir))  # a reader misses nothing
     assert merged == [4, 4, 6]
-    assert standings.counters().first()["dropped"] == len(RESULTS) - standings.silver().count()
+    best = feed.lb.top_k_by_month(_gold(spark, feed_dir), 10)
+    assert sorted(map(tuple, standings.leaderboard().collect())) == sorted(map(tuple, best.collect()))
 
 
 def test_race_score_leaves_the_result_itself_out(spark):
