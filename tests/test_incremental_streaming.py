@@ -153,6 +153,7 @@ def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatc
     assert merged == [4, 4, 6]
     best = feed.lb.top_k_by_month(_gold(spark, feed_dir), 10)
     assert sorted(map(tuple, standings.leaderboard().collect())) == sorted(map(tuple, best.collect()))
+    assert tuple(standings.counters().first()) == (8, 6, 0, 0, 1)
     assert merged == [4, 4, 6]  # reading again merges nothing
 
 
