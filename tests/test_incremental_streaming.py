@@ -157,6 +157,18 @@ def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatc
     assert merged == [4, 4, 6]  # reading again merges nothing
 
 
+@pytest.mark.parametrize("layer", ["gold_by_month"])
+def test_many_months_lie_in_few_files(spark, tmp_path, layer):
+    standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
+    standings.create()
+    rows = spark.sql("""SELECT id AS race_id, make_timestamp_ntz(1900 + id, 5, 1, 0, 0, 0) AS race_date, 10L AS constructor_id,
+        'Alder' AS constructor_name, 5.0D AS points, make_date(1900 + id, 5, 1) AS m FROM range(100)""")
+    standings.process_batch(rows, 0)
+    assert standings.gold().count() == 100
+    files = [f for f in (tmp_path / "standings").rglob("*.parquet") if layer in str(f) and "records" not in str(f)]
+    assert 0 < len(files) < 20
+
+
 def test_race_score_leaves_the_result_itself_out(spark):
     rows = [(i, 1, i, p) for i, p in enumerate([1.0, 2.0, 3.0, 2.0, 1.0, 3.0, 40.0])]
     df = spark.createDataFrame(rows, "constructor_results_id bigint, race_id bigint, constructor_id bigint, points double")
