@@ -157,7 +157,7 @@ def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatc
     assert merged == [4, 4, 6]  # reading again merges nothing
 
 
-@pytest.mark.parametrize("layer", ["gold_by_month", "leaderboard_by_month"])
+@pytest.mark.parametrize("layer", ["gold_by_month", "leaderboard_by_month", "silver_by_month"])
 def test_many_months_lie_in_few_files(spark, tmp_path, layer):
     standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
     standings.create()
