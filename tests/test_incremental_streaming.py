@@ -87,6 +87,14 @@ def test_daily_replay_matches_brute_force(spark, feed_dir):
     assert set(got) == set(days)
 
 
+def test_daily_replay_takes_undated_results(spark):
+    """A result whose race is unknown is gold without a month, which comes before all months."""
+    schema = "race_id bigint, constructor_id bigint, constructor_name string, m date, points double, ingested_at timestamp_ntz"
+    rows = [(1, 10, "Alder", dt.date(2021, 3, 1), 6.0, dt.datetime(2021, 3, 8)), (9, 10, "Alder", None, 3.0, dt.datetime(2021, 3, 9))]
+    changes = inc.changes_per_load_day(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.load_day.day, r.gold_rows_changed) for r in changes} == {(8, 1), (9, 2)}
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     raw = RawTables.from_dir(spark, source)
