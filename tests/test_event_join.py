@@ -1,7 +1,10 @@
 """Races are joined without sending them all to every task, and results are dealt over all tasks."""
 
+import re
+
 import pytest
 
+from standings.operators import enrich
 from standings.plans import audits, checks, estimates, history, incremental, reports
 from standings.sources.raw import RawTables
 from standings.streaming import feed
@@ -24,6 +27,11 @@ QUERIES = [
     history.monthly_points,
 ]
 
+# Queries whose tasks must not grow with the number of results.
+GROWING = [
+    checks.check_unique_key,
+]
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -47,6 +55,12 @@ def test_results_are_dealt_over_all_tasks(spark, folder, query):
     assert "REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("query", GROWING, ids=lambda q: q.__name__)
+def test_more_results_are_dealt_over_more_partitions(spark, folder, monkeypatch, query):
+    monkeypatch.setattr(enrich, "ROWS_PER_PARTITION", 0.1)  # two results count as many
+    assert re.search(r"hashpartitioning\(race_id#\d+L?, 20\), REPARTITION_BY_NUM", _plan(query(spark, folder)))
+
+
 def test_stream_does_not_broadcast_races(spark, folder):
     raw = RawTables.from_dir(spark, folder)
     stream = feed.results_stream(spark, folder, "constructor_results*.parquet", 1)
