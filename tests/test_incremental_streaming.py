@@ -165,6 +165,18 @@ def test_small_batches_are_merged_together(spark, feed_dir, tmp_path, monkeypatc
     assert merged == [4, 4, 6]  # reading again merges nothing
 
 
+def test_rows_for_every_month_replace_gold_in_one_step(spark, feed_dir, tmp_path, monkeypatch):
+    standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
+    standings.create()
+    monkeypatch.setattr(standings.layers, "_stage", None)  # no table in between is stored
+    rows = inc.bronze_month_of(RawTables.from_dir(spark, feed_dir)).localCheckpoint()
+    standings.layers.upsert(rows.where("constructor_id <> 20"))
+    changed = standings.layers.upsert(rows)
+    expected = _rows(_gold(spark, feed_dir))
+    assert _rows(standings.gold()) == expected
+    assert _rows(changed) == {key: values for key, values in expected.items() if key[0] == 20}
+
+
 @pytest.mark.parametrize("layer", ["gold_by_month", "leaderboard_by_month", "silver_by_month"])
 def test_many_months_lie_in_few_files(spark, tmp_path, layer):
     standings = feed.StreamingStandings(spark, str(tmp_path / "standings"))
