@@ -55,28 +55,31 @@ class AllSourcesStandings:
         return with_month(bronze_from_typed(results, self._arrived("races", RACE_SCHEMA), self._arrived("teams", TEAM_SCHEMA)))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Take up one micro-batch of results, races and teams."""
-        batch = batch.persist()
-        try:
-            results, races, teams = (
-                batch.where(F.col("kind") == kind).select(*[c.split()[0] for c in schema.split(", ")])
-                for kind, schema in (("result", RESULT_SCHEMA), ("race", RACE_SCHEMA), ("team", TEAM_SCHEMA))
-            )
-            self._add("races", races)
-            self._add("teams", teams)
-            known = self._arrived("races", RACE_SCHEMA).select("race_id")
-            self._add("waiting", results.join(known, "race_id", "left_anti").select(*results.columns))
-            waited = self._arrived("waiting", RESULT_SCHEMA).join(races, "race_id", "left_semi")
-            path = f"{self.root}/due/{uuid.uuid4().hex}"
-            results.join(known, "race_id", "left_semi").unionByName(waited).write.parquet(path)
-            due = self.spark.read.schema(RESULT_SCHEMA).parquet(path)
-            gold = self.gold_layer.read()
-            of_named = gold.join(teams, "constructor_id", "left_semi").select("m")
-            months = {r["m"] for r in self._enriched(due).select("m").union(of_named).distinct().collect()}
-            if months:
-                self._replace(due, months, gold)
-        finally:
-            batch.unpersist()
+        """Take up one micro-batch of results, races and teams.
+
+        Several steps read the batch. It is stored for them by kind, since Spark splits large files
+        among tasks, but would give each partition of a batch in memory to one task.
+        """
+        path = f"{self.root}/batches/{uuid.uuid4().hex}"
+        batch.write.partitionBy("kind").parquet(path)
+        stored = self.spark.read.schema(batch.schema).parquet(path)
+        results, races, teams = (
+            stored.where(F.col("kind") == kind).select(*[c.split()[0] for c in schema.split(", ")])
+            for kind, schema in (("result", RESULT_SCHEMA), ("race", RACE_SCHEMA), ("team", TEAM_SCHEMA))
+        )
+        self._add("races", races)
+        self._add("teams", teams)
+        known = self._arrived("races", RACE_SCHEMA).select("race_id")
+        self._add("waiting", results.join(known, "race_id", "left_anti").select(*results.columns))
+        waited = self._arrived("waiting", RESULT_SCHEMA).join(races, "race_id", "left_semi")
+        path = f"{self.root}/due/{uuid.uuid4().hex}"
+        results.join(known, "race_id", "left_semi").unionByName(waited).write.parquet(path)
+        due = self.spark.read.schema(RESULT_SCHEMA).parquet(path)
+        gold = self.gold_layer.read()
+        of_named = gold.join(teams, "constructor_id", "left_semi").select("m")
+        months = {r["m"] for r in self._enriched(due).select("m").union(of_named).distinct().collect()}
+        if months:
+            self._replace(due, months, gold)
 
     def _replace(self, due: DataFrame, months: set, gold: DataFrame) -> None:
         """Merge ``due`` into silver's ``months``, then bring the totals and growth of their teams up to date."""

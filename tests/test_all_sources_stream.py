@@ -56,3 +56,12 @@ def test_a_batch_that_stopped_midway_is_repeated(spark, scratch, monkeypatch):
         standings.process_batch(everything.where("kind <> 'result'"), 1)
         assert rows_of(standings.gold()) == rows_of(standings_of(raw)["gold"])
         assert rows_of(standings.silver()) == rows_of(standings_of(raw)["silver"])
+
+
+def test_a_batch_is_not_kept_in_memory(spark, scratch, monkeypatch):
+    raw = RawTables.from_dir(spark, write_raw_csv(scratch), fmt="csv")
+    everything = arrivals(raw.results, raw.races, raw.constructors)
+    monkeypatch.setattr(type(everything), "persist", None)
+    standings = AllSourcesStandings(spark, f"{scratch}/layers")
+    standings.process_batch(everything, 0)
+    assert rows_of(standings.gold()) == rows_of(standings_of(raw)["gold"])
