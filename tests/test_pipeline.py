@@ -142,3 +142,13 @@ def test_rerun_reuses_layers_and_rebuilds_after_input_change(spark, scratch, tmp
     assert not any(third[layer].reused for layer in third)
     rows = {(r.constructor_id, r.m.isoformat()): r.points_m for r in third["gold"].data.collect()}
     assert rows[(20, "2022-01-01")] == 7.0
+
+
+def test_stages_deal_many_rows_over_more_partitions(spark, scratch, tmp_path, monkeypatch):
+    dealt = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *by: dealt.append((n, *by)) or repartition(df, n, *by))
+    monkeypatch.setattr("standings.operators.enrich.ROWS_PER_PARTITION", 0.5)  # 13 results count as many
+    layers = _pipeline(spark, write_raw_csv(scratch), str(tmp_path / "layers")).run()
+    assert dealt == [(26, "race_id")] * 4  # to join races, to keep the best rows, and to count the pairs of bronze and silver
+    assert layers["bronze"].metrics["distinct_keys"] == layers["silver"].metrics["distinct_keys"] == 13
