@@ -42,6 +42,7 @@ GROWING = [
     reports.month_catalog,
     history.month_rank_change,
     history.monthly_points,
+    reports.ordered_gold_export,
 ]
 
 
