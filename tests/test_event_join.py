@@ -5,7 +5,7 @@ import re
 import pytest
 
 from standings.operators import enrich
-from standings.plans import audits, checks, estimates, history, incremental, reports
+from standings.plans import audits, backfill, checks, estimates, history, incremental, reports
 from standings.sources.raw import RawTables
 from standings.streaming import feed
 
@@ -74,6 +74,15 @@ def test_more_results_are_dealt_over_more_partitions(spark, folder, monkeypatch,
     assert re.search(r"hashpartitioning\(race_id#\d+L?, 20\), REPARTITION_BY_NUM", _plan(query(spark, folder)))
 
 
+def test_backfill_deals_more_results_over_more_partitions(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(enrich, "ROWS_PER_PARTITION", 0.1)
+    monkeypatch.setattr(backfill.MonthlyBackfill, "run", lambda self, silver: plans.append(_plan(silver)))
+    monkeypatch.setattr(backfill.MonthlyBackfill, "gold", lambda self: None)
+    backfill.monthly_backfill_in_order(spark, folder)
+    assert re.search(r"hashpartitioning\(race_id#\d+L?, 20\), REPARTITION_BY_NUM", plans[0])
+
+
 def test_stream_does_not_broadcast_races(spark, folder):
     raw = RawTables.from_dir(spark, folder)
     stream = feed.results_stream(spark, folder, "constructor_results*.parquet", 1)
