@@ -175,6 +175,7 @@ def test_rows_for_every_month_replace_gold_in_one_step(spark, feed_dir, tmp_path
     expected = _rows(_gold(spark, feed_dir))
     assert _rows(standings.gold()) == expected
     assert _rows(changed) == {key: values for key, values in expected.items() if key[0] == 20}
+    assert tuple(standings.layers.counters(14).first()) == (8, 6, 0, 0, 1)
 
 
 @pytest.mark.parametrize("layer", ["gold_by_month", "leaderboard_by_month", "silver_by_month"])
